@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.bands import rating_band_variants
 from strata.functions.expressions import round_half_up, split_tokens, utc_year_of_epoch
 from strata.operators.dedup import latest_per_key, smallest_per_key
 from strata.operators.joins import hot_keys, salted_left_join
@@ -297,6 +298,11 @@ def run_salted_ratings_movies_join(spark: SparkSession, tables_dir: str) -> Data
     return salted_ratings_movies_join(ratings, clean_movies(movies))
 
 
+def run_rating_band_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver ratings banded natively, by a Python UDF and by a pandas UDF (same bands)."""
+    return rating_band_variants(clean_ratings(read_table(spark, tables_dir, "ratings")))
+
+
 def run_ratings_repartition_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver ratings hash-partitioned into 16 partitions by user, each row tagged with its partition."""
     silver = clean_ratings(read_table(spark, tables_dir, "ratings"))
@@ -461,3 +467,12 @@ UNION ALL
 SELECT 'rated_at', 'bigint', count(rated_at), count(*) - count(rated_at), avg(CAST(rated_at AS DOUBLE)),
        stddev_samp(CAST(rated_at AS DOUBLE)), CAST(min(rated_at) AS DOUBLE), CAST(max(rated_at) AS DOUBLE) FROM r
 """
+
+RATING_BAND_VARIANTS_SQL = f"""
+WITH clean_ratings AS ({CLEAN_RATINGS_SQL}),
+b AS (SELECT user_id, movie_id, rating,
+             CASE WHEN rating < 2.5 THEN 'low' WHEN rating < 4.0 THEN 'medium' ELSE 'high' END AS band
+      FROM clean_ratings)
+SELECT v.variant, b.user_id, b.movie_id, b.rating, b.band
+FROM b, (VALUES ('native'), ('udf'), ('vectorized')) v(variant)
+"""

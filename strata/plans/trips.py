@@ -15,6 +15,7 @@ from strata.operators.joins import bounded_broadcast, hot_keys, salted_left_join
 from strata.operators.quality import fill_defaults, flag_failures, passes, rule_failure_counts
 from strata.operators.ranking import top_n
 from strata.sources.files import read_parquet, read_table, write_parquet
+from strata.sources.formats import convert_formats
 from strata.workspace import run_folder
 
 PERIOD_START = "2024-07-01 00:00:00"
@@ -262,6 +263,12 @@ def run_trips_pruned_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_trips_format_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver trips rewritten as Parquet (snappy, zstd), ORC (zlib), JSON and CSV (gzip),
+    each measured and checked against the input."""
+    return convert_formats(_clean(spark, tables_dir), run_folder(spark, "trip_formats"))
+
+
 # --------------------------------------------------------------------------- oracle SQL
 
 _RULES_SQL = {
