@@ -44,13 +44,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: PathLike, schema: T.StructType | None = None,
-                 merge_schema: bool = False) -> DataFrame:
-    """Read Parquet; with ``merge_schema`` the files' columns are unioned (missing ones NULL)."""
+                 merge_schema: bool = False, recursive: bool = False) -> DataFrame:
+    """Read Parquet; with ``merge_schema`` the files' columns are unioned (missing ones NULL);
+    with ``recursive`` every file below the path is read and folder names are not columns."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     if merge_schema:
         reader = reader.option("mergeSchema", "true")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return _load(lambda p: reader.parquet(*p), path)
 
 
@@ -95,7 +98,8 @@ def read_csv(
 
 
 def read_json_documents(spark: SparkSession, path: PathLike, schema: T.StructType,
-                        multi_line: bool = True, file_glob: str | None = None) -> DataFrame:
+                        multi_line: bool = True, file_glob: str | None = None,
+                        recursive: bool = False) -> DataFrame:
     """Read JSON under ``schema``: whole (possibly indented) documents, or JSON Lines."""
     reader = (
         spark.read.schema(schema)
@@ -106,6 +110,8 @@ def read_json_documents(spark: SparkSession, path: PathLike, schema: T.StructTyp
     )
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     return _load(lambda p: reader.json(p), path)
 
 

@@ -57,13 +57,13 @@ def read_property_sales_csv(spark: SparkSession, folder: PathLike) -> DataFrame:
 
 def read_station_status_json(spark: SparkSession, folder: PathLike) -> DataFrame:
     """Polled station feeds, one (possibly indented) JSON document per file."""
-    return read_json_documents(spark, folder, schemas.STATION_STATUS, multi_line=True)
+    return read_json_documents(spark, folder, schemas.STATION_STATUS, multi_line=True, recursive=True)
 
 
 def read_monthly_trips(spark: SparkSession, paths: PathLike) -> DataFrame:
     """Monthly trip files as one table, the union of their columns; a column missing from
     a file is NULL for its rows. Columns come out in the declared order and types."""
-    merged = read_parquet(spark, paths, merge_schema=True)
+    merged = read_parquet(spark, paths, merge_schema=True, recursive=True)
     present = set(merged.columns)
     return merged.select(
         *[

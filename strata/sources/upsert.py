@@ -35,6 +35,22 @@ def _partition_literal(value) -> str:
     return str(value)
 
 
+def _overwrite_partitions(staged: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``staged`` (dynamic partition overwrite).
+
+    ``insertInto`` ignores a per-write overwrite-mode option, so the session setting is
+    switched for the duration of the insert and then restored.
+    """
+    conf = staged.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key, "static")
+    conf.set(key, "dynamic")
+    try:
+        staged.write.mode("overwrite").insertInto(table)
+    finally:
+        conf.set(key, before)
+
+
 def upsert(
     spark: SparkSession,
     table: str,
@@ -63,7 +79,7 @@ def upsert(
     staging = run_folder(spark, f"{table}-staging")
     write_parquet(merged, staging, partition_by=[partition_by])
     staged = read_parquet(spark, staging, schema=current.schema).select(*columns)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    _overwrite_partitions(staged, table)
 
     kept = {r[0] for r in staged.select(partition_by).distinct().collect()}
     for value in set(touched) - kept:

@@ -1,0 +1,38 @@
+"""Sinks for streaming aggregates whose open windows must be visible.
+
+Append mode emits a window only after the watermark closes it, so the last windows of
+a stream never appear. Update mode emits every changed window at each micro-batch while
+the watermark still evicts closed windows from state. :func:`versioned_batches` writes
+each micro-batch's updates to its own folder (overwriting on replay, so a retried batch
+is idempotent) and :func:`latest_versions` reads the newest version of every key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from strata.operators.dedup import latest_per_key
+
+BATCH_COLUMN = "batch_id"
+
+
+def versioned_batches(output: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/{BATCH_COLUMN}={batch_id}")
+
+    return write
+
+
+def latest_versions(spark: SparkSession, output: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
+    """The newest row of every key over all written micro-batches."""
+    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())])
+    try:
+        versions = spark.read.schema(full).parquet(output)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+    return latest_per_key(versions, list(keys), [BATCH_COLUMN]).select(*schema.fieldNames())
