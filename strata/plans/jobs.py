@@ -21,10 +21,7 @@ from strata.plans import ratings as R
 from strata.plans import sales as S
 from strata.plans import trips as TR
 from strata.sources import ingest, schemas
-from strata.sources.files import read_parquet, write_csv, write_parquet
-
-COUNT_SCHEMA = "table_name string, row_count bigint"
-
+from strata.sources.files import read_parquet, write_parquet
 
 def _counted(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, computed lazily by Spark."""
@@ -36,14 +33,18 @@ def _counted(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _write_small(df: DataFrame, folder: str, name: str, with_csv: bool = False) -> DataFrame:
-    """Write a gold table as one Parquet file (and one headed CSV file) and re-read it."""
-    path = f"{folder}/gold/{name}"
-    write_parquet(df, f"{path}.parquet", single_file=True)
-    stored = read_parquet(df.sparkSession, f"{path}.parquet")
-    if with_csv:
-        write_csv(stored, f"{path}.csv", single_file=True)
-    return stored
+def _write_small(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a small aggregate gold table as one Parquet file and re-read it."""
+    path = f"{folder}/gold/{name}.parquet"
+    write_parquet(df, path, single_file=True)
+    return read_parquet(df.sparkSession, path)
+
+
+def _write_large(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a gold table that grows with the input (one row per sale, ...) in parallel."""
+    path = f"{folder}/gold/{name}.parquet"
+    write_parquet(df, path)
+    return read_parquet(df.sparkSession, path)
 
 
 # --------------------------------------------------------------------------- ratings
@@ -62,9 +63,14 @@ def ratings_job(spark: SparkSession, ratings_csv: str, movies_csv: str, out: str
     ratings = read_parquet(spark, f"{out}/silver/ratings")
     movies = read_parquet(spark, f"{out}/silver/movies")
 
-    top = _write_small(R.top_rated_movies(ratings, movies), out, "top_rated", with_csv=True)
-    popularity = _write_small(R.movie_popularity(ratings, movies), out, "popularity", with_csv=True)
-    per_genre = _write_small(R.top_movies_per_genre(popularity), out, "top_per_genre", with_csv=True)
+    gold = f"{out}/gold"
+    top = R.export_ranked_gold(
+        R.top_rated_unranked(ratings, movies), R.top_rated_order(), R.TOP_RATED_COLUMNS, gold, "top_rated"
+    )
+    popularity = R.export_ranked_gold(
+        R.movie_popularity_unranked(ratings, movies), R.popularity_order(), R.POPULARITY_COLUMNS, gold, "popularity"
+    )
+    per_genre = R.export_gold(R.top_movies_per_genre(popularity), gold, "top_per_genre")
     return _counted(
         spark,
         {
@@ -134,8 +140,8 @@ def sales_job(spark: SparkSession, sales_folder: str, out: str) -> DataFrame:
     write_parquet(lines, f"{out}/silver/sale_lines", partition_by=["code_departement"])
     silver = read_parquet(spark, f"{out}/silver/sale_lines", schema=SALE_LINE_SCHEMA)
 
-    mutations = _write_small(S.sales_per_mutation(silver), out, "mutations")
-    prices = _write_small(S.price_per_area(mutations), out, "price_per_area")
+    mutations = _write_large(S.sales_per_mutation(silver), out, "mutations")
+    prices = _write_large(S.price_per_area(mutations), out, "price_per_area")
     gold = {
         "gold_mutations": mutations,
         "gold_price_per_area": prices,

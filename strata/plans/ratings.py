@@ -12,7 +12,7 @@ plain SQL over the raw tables, for testing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.bands import rating_band_variants
@@ -68,9 +68,23 @@ def movie_stats(ratings: DataFrame) -> DataFrame:
     return group_stats(ratings, ["movie_id"], "rating")
 
 
-def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
-    """Gold 1: statistics of movies with at least ``min_votes`` votes, ranked by the rounded
-    mean, then votes, then movie id. Titles come from ``movies`` (NULL when unlisted)."""
+def top_rated_order() -> list[Column]:
+    """Rounded mean, then votes, both descending, then movie id."""
+    return [F.col("mean_rating").desc(), F.col("votes").desc(), F.col("movie_id").asc()]
+
+
+def popularity_order() -> list[Column]:
+    """Popularity descending, then movie id."""
+    return [F.col("popularity").desc(), F.col("movie_id").asc()]
+
+
+TOP_RATED_COLUMNS = ["rank", "movie_id", "title", "votes", "mean_rating", "min_rating", "max_rating", "stddev_rating"]
+POPULARITY_COLUMNS = ["rank", "movie_id", "title", "genres", "mean_rating", "votes", "raters", "popularity"]
+
+
+def top_rated_unranked(ratings: DataFrame, movies: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Statistics of movies with at least ``min_votes`` votes (rounded half up), with titles
+    from ``movies`` (NULL when unlisted). Aggregated per movie before the join."""
     stats = movie_stats(ratings).where(F.col("votes") >= min_votes)
     rounded = stats.select(
         "movie_id",
@@ -80,13 +94,12 @@ def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_votes: int = MIN
         round_half_up("max_rating", 1).alias("max_rating"),
         round_half_up("stddev_rating", 2).alias("stddev_rating"),
     )
-    titled = rounded.join(movies.select("movie_id", "title"), "movie_id", "left")
-    ranked = rank_rows(
-        titled, [F.col("mean_rating").desc(), F.col("votes").desc(), F.col("movie_id").asc()]
-    )
-    return ranked.select(
-        "rank", "movie_id", "title", "votes", "mean_rating", "min_rating", "max_rating", "stddev_rating"
-    )
+    return rounded.join(movies.select("movie_id", "title"), "movie_id", "left")
+
+
+def top_rated_movies(ratings: DataFrame, movies: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Gold 1: :func:`top_rated_unranked` ranked by the rounded mean, then votes, then id."""
+    return rank_rows(top_rated_unranked(ratings, movies, min_votes), top_rated_order()).select(*TOP_RATED_COLUMNS)
 
 
 def movie_popularity_unranked(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -111,13 +124,7 @@ def movie_popularity_unranked(ratings: DataFrame, movies: DataFrame) -> DataFram
 
 def movie_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Gold 2: :func:`movie_popularity_unranked` ranked by popularity, then movie id."""
-    ranked = rank_rows(
-        movie_popularity_unranked(ratings, movies),
-        [F.col("popularity").desc(), F.col("movie_id").asc()],
-    )
-    return ranked.select(
-        "rank", "movie_id", "title", "genres", "mean_rating", "votes", "raters", "popularity"
-    )
+    return rank_rows(movie_popularity_unranked(ratings, movies), popularity_order()).select(*POPULARITY_COLUMNS)
 
 
 def top_movies_per_genre(popularity: DataFrame, k: int = TOP_PER_GENRE, min_votes: int = 0) -> DataFrame:
@@ -247,14 +254,30 @@ def export_gold(df: DataFrame, folder: str, name: str) -> DataFrame:
     return exported
 
 
+def export_ranked_gold(df: DataFrame, order, columns, folder: str, name: str) -> DataFrame:
+    """Export a gold table ranked 1..n in ``order`` as one Parquet and one CSV file.
+
+    A single output file is written by one task anyway; the rows reach it range-sorted by
+    parallel tasks, in order, so the writer numbers them as they pass and no separate
+    ranking job is needed.
+    """
+    ranked = df.orderBy(*order).coalesce(1).withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
+    return export_gold(ranked.select(*columns), folder, name)
+
+
 def run_top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings, movies = _silver(spark, tables_dir)
-    return export_gold(top_rated_movies(ratings, movies), run_folder(spark, "gold"), "top_rated")
+    return export_ranked_gold(
+        top_rated_unranked(ratings, movies), top_rated_order(), TOP_RATED_COLUMNS, run_folder(spark, "gold"), "top_rated"
+    )
 
 
 def run_movie_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings, movies = _silver(spark, tables_dir)
-    return export_gold(movie_popularity(ratings, movies), run_folder(spark, "gold"), "popularity")
+    return export_ranked_gold(
+        movie_popularity_unranked(ratings, movies), popularity_order(), POPULARITY_COLUMNS,
+        run_folder(spark, "gold"), "popularity",
+    )
 
 
 def run_top_movies_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
