@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.quantiles import exact_percentiles, null_safe_join
 from strata.sources.files import read_table, write_parquet
 from strata.workspace import run_folder
 
@@ -74,36 +75,48 @@ def price_per_area(mutations: DataFrame, lo: float = MIN_PRICE_M2, hi: float = M
 
 
 def price_by_locality(prices: DataFrame) -> DataFrame:
-    """Sales, mean and exact median price per m² by commune, by department and overall,
-    as one grouping-sets aggregate (``rollup``) over the priced sales."""
-    rolled = prices.rollup("code_departement", "code_commune").agg(
-        F.grouping_id().alias("_gid"),
-        F.min("nom_commune").alias("_name"),
+    """Sales, mean and exact median price per m² by commune, by department and overall.
+
+    Each priced sale is counted once per level (commune, department, all), like a
+    rollup; the medians come from :func:`exact_percentiles`, so the 'all' level and a
+    dominant department are never gathered in one task.
+    """
+    price = F.col("price_per_m2")
+    levels = prices.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("commune").alias("level"), F.col("code_departement"), F.col("code_commune"),
+                         F.col("nom_commune"), price),
+                F.struct(F.lit("department").alias("level"), F.col("code_departement"),
+                         F.lit(None).cast("string").alias("code_commune"), F.lit(None).cast("string").alias("nom_commune"), price),
+                F.struct(F.lit("all").alias("level"), F.lit(None).cast("string").alias("code_departement"),
+                         F.lit(None).cast("string").alias("code_commune"), F.lit(None).cast("string").alias("nom_commune"), price),
+            )
+        )
+    )
+    keys = ["level", "code_departement", "code_commune"]
+    stats = levels.groupBy(*keys).agg(
+        F.min("nom_commune").alias("nom_commune"),
         F.count(F.lit(1)).cast("bigint").alias("sales"),
         F.avg("price_per_m2").alias("mean_price_m2"),
-        F.median("price_per_m2").alias("median_price_m2"),
     )
-    level = F.when(F.col("_gid") == 0, "commune").when(F.col("_gid") == 1, "department").otherwise("all")
-    return rolled.select(
-        level.alias("level"),
-        "code_departement",
-        "code_commune",
-        F.when(F.col("_gid") == 0, F.col("_name")).alias("nom_commune"),
-        "sales", "mean_price_m2", "median_price_m2",
+    medians = exact_percentiles(levels, keys, "price_per_m2", {"median_price_m2": 0.5}).drop("n")
+    return null_safe_join(stats, medians, keys).select(
+        "level", "code_departement", "code_commune", "nom_commune", "sales", "mean_price_m2", "median_price_m2"
     )
 
 
 def price_trend(prices: DataFrame) -> DataFrame:
     """Median price per m² per department and year, with the change from the same
     department's previous calendar year (NULL when that year has no sales)."""
-    yearly = prices.groupBy("code_departement", "year").agg(
-        F.count(F.lit(1)).cast("bigint").alias("sales"), F.median("price_per_m2").alias("median_price_m2")
-    )
+    yearly = exact_percentiles(
+        prices, ["code_departement", "year"], "price_per_m2", {"median_price_m2": 0.5}
+    ).withColumnRenamed("n", "sales")
     previous = yearly.select(
         "code_departement", (F.col("year") + 1).alias("year"), F.col("median_price_m2").alias("_prev")
     )
-    return yearly.join(previous, ["code_departement", "year"], "left").select(
-        "code_departement", "year", "sales", "median_price_m2",
+    return null_safe_join(yearly, previous, ["code_departement", "year"], how="left").select(
+        "code_departement", "year", F.col("sales").cast("bigint").alias("sales"), "median_price_m2",
         F.when(F.col("_prev") != 0, 100.0 * (F.col("median_price_m2") - F.col("_prev")) / F.col("_prev")).alias("change_pct"),
     )
 

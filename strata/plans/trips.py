@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.expressions import iso_weekday, ntz_micros, safe_ratio
 from strata.operators.joins import bounded_broadcast, hot_keys, salted_left_join
+from strata.operators.quantiles import exact_percentiles
 from strata.operators.quality import fill_defaults, flag_failures, passes, rule_failure_counts
 from strata.operators.ranking import top_n
 from strata.sources.files import read_parquet, read_table, write_parquet
@@ -130,12 +131,9 @@ def fare_anomalies(trips: DataFrame, k: float = 1.5, zones_bound: int = ZONE_ROW
     zone's interquartile fences [q1 - k*IQR, q3 + k*IQR] (exact, interpolated quartiles
     over the zone's positive fares). One row per flagged trip with its reason."""
     with_fpm = trips.withColumn("fare_per_mile", safe_ratio("fare_amount", "trip_distance"))
-    quartiles = (
-        with_fpm.where(F.col("fare_amount") > 0)
-        .groupBy("pu_location_id")
-        .agg(F.percentile("fare_per_mile", [0.25, 0.75]).alias("_q"))
-        .select("pu_location_id", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("q3"))
-    )
+    quartiles = exact_percentiles(
+        with_fpm.where(F.col("fare_amount") > 0), ["pu_location_id"], "fare_per_mile", {"q1": 0.25, "q3": 0.75}
+    ).select("pu_location_id", "q1", "q3")
     joined = with_fpm.join(bounded_broadcast(quartiles, zones_bound), "pu_location_id", "left")
     iqr = F.col("q3") - F.col("q1")
     reason = (
