@@ -21,9 +21,8 @@ MAX_ITER = 10
 SEED = 42
 TOP_K = 10
 TRAIN_PERCENT = 80
-# Users with at most this many ratings get k + this many candidates in one pass; heavier
-# raters get a second, exact pass sized by the largest rating count among them.
-CANDIDATE_MARGIN = 50
+# Smallest candidate tier: users with at most this many ratings get k + this many candidates.
+CANDIDATE_MARGIN = 32
 
 
 def train_als(ratings: DataFrame, rank: int = RANK, reg_param: float = REG_PARAM,
@@ -41,16 +40,21 @@ def recommend_unseen(model: ALSModel, ratings: DataFrame, k: int = TOP_K,
     """Top ``k`` unrated movies per user by predicted rating (ties by movie id).
 
     A user who rated ``r`` movies needs at most ``k + r`` candidates to be left with ``k``
-    unseen ones, so the candidate count is chosen per user group and the result is exact:
-    no user gets fewer than ``k`` while unseen scored movies remain.
+    unseen ones. Users are put in tiers by ``r`` rounded up to a power of two (at least
+    ``margin``) and each tier asks for ``k + tier`` candidates, so the result is exact —
+    no user gets fewer than ``k`` while unseen scored movies remain — and no user asks for
+    more than twice what they need. Only the list of tiers (a few dozen numbers at most)
+    reaches the driver.
     """
     rated = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("_rated"))
-    light = rated.where(F.col("_rated") <= margin).select("user_id")
-    heavy = rated.where(F.col("_rated") > margin)
-    heavy_max = heavy.agg(F.max("_rated")).first()[0]
-    candidates = model.recommendForUserSubset(light, k + margin)
-    if heavy_max is not None:
-        candidates = candidates.unionByName(model.recommendForUserSubset(heavy.select("user_id"), k + int(heavy_max)))
+    tier = F.greatest(F.lit(margin), F.pow(F.lit(2), F.ceil(F.log2("_rated")))).cast("long")
+    tiered = rated.withColumn("_tier", tier)
+    tiers = sorted(r[0] for r in tiered.select("_tier").distinct().collect())
+    candidates = None
+    for t in tiers:
+        users = tiered.where(F.col("_tier") == t).select("user_id")
+        part = model.recommendForUserSubset(users, k + int(t))
+        candidates = part if candidates is None else candidates.unionByName(part)
     scored = candidates.select("user_id", F.inline("recommendations")).select(
         "user_id", "movie_id", F.col("rating").alias("score")
     )
