@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.functions.expressions import iso_weekday, ntz_micros, safe_ratio
 from strata.operators.joins import bounded_broadcast, hot_keys, salted_left_join
 from strata.operators.quantiles import exact_percentiles
-from strata.operators.quality import fill_defaults, flag_failures, passes, rule_failure_counts
+from strata.operators.quality import fill_defaults, flag_failures, rule_failure_counts
 from strata.operators.ranking import top_n
 from strata.sources.files import read_parquet, read_table, write_parquet
 from strata.sources.formats import convert_formats
@@ -64,12 +64,18 @@ def quarantine(trips: DataFrame) -> DataFrame:
     return flagged.where(F.size("failed_rules") > 0)
 
 
+def all_rules_pass(rules: dict[str, Column]) -> Column:
+    """The conjunction of the rules, as a filter: a NULL outcome drops the row like FALSE,
+    and the plain comparisons can be pushed into the Parquet scan."""
+    ok = None
+    for rule in rules.values():
+        ok = rule if ok is None else ok & rule
+    return ok
+
+
 def clean_trips(trips: DataFrame) -> DataFrame:
     """Silver trips: rows passing every rule, exact repeats collapsed, columns unchanged."""
-    ok = F.lit(True)
-    for rule in trip_rules().values():
-        ok = ok & passes(rule)
-    return trips.where(ok).distinct()
+    return trips.where(all_rules_pass(trip_rules())).distinct()
 
 
 def fill_trip_defaults(trips: DataFrame) -> DataFrame:

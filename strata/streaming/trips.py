@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.expressions import instant_to_ntz, ntz_to_instant
-from strata.operators.quality import passes
 from strata.plans.trips import trip_rules
 from strata.sources import schemas
 from strata.streaming.control import run_to_end
@@ -45,7 +44,7 @@ def trip_file_stream(spark: SparkSession, source: str, files_per_batch: int = 1)
 
 def hourly_counts(trips: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Trips and revenue per pickup hour, with late rows bounded by ``watermark``."""
-    in_period = trips.where(passes(trip_rules()["pickup_in_period"]))
+    in_period = trips.where(trip_rules()["pickup_in_period"])
     events = in_period.withColumn("event_time", ntz_to_instant("tpep_pickup_datetime"))
     windows = (
         events.withWatermark("event_time", watermark)

@@ -7,7 +7,14 @@ import io
 
 
 def plan_text(df, mode: str = "formatted") -> str:
+    conf = df.sparkSession.conf
+    key = "spark.sql.maxMetadataStringLength"
+    before = conf.get(key)
+    conf.set(key, "100000")
     buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        df.explain(mode)
+    try:
+        with contextlib.redirect_stdout(buf):
+            df.explain(mode)
+    finally:
+        conf.set(key, before)
     return buf.getvalue()
