@@ -64,15 +64,16 @@ def salted_left_join(
 ) -> DataFrame:
     """Left join ``facts`` to a keyed ``dim`` with each hot key spread over ``buckets`` tasks.
 
-    Fact rows of a hot key get a salt in ``0 .. buckets - 1`` from a hash of the row and its
-    position; the dimension rows of hot keys are copied once per salt. Both sides are
+    Fact rows of a hot key get a salt in ``0 .. buckets - 1`` from a hash of the row's
+    values, so a recomputed task (after an executor is lost) salts every row the same way;
+    the dimension rows of hot keys are copied once per salt. Both sides are
     hash-partitioned on (key, salt), so one hot key lands in up to ``buckets`` partitions
     instead of one. Cold keys keep salt 0. The output equals ``facts.join(dim, key, "left")``
     for any choice of hot keys or bucket count.
     """
     n = partitions or _shuffle_partitions(facts)
     hot_flag = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns], F.monotonically_increasing_id())
+    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
     salted_facts = (
         facts.join(hot_flag, on=key, how="left")
         .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(0))

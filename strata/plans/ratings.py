@@ -166,6 +166,27 @@ def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and genre: ratings in that genre, their share of the user's ratings of
+    listed movies, and the mean rating there — a taste profile before recommending.
+
+    Genres are the distinct tokens of the movie's genres string; each rating counts once
+    per genre. The per-user total is joined back (one row per user), not windowed, so a
+    prolific user is never gathered in one task.
+    """
+    pairs = movies.select("movie_id", F.explode(F.array_distinct(split_tokens("genres"))).alias("genre"))
+    rated = ratings.select("user_id", "movie_id", "rating").join(pairs, "movie_id")
+    per_genre = rated.groupBy("user_id", "genre").agg(
+        F.count(F.lit(1)).cast("bigint").alias("ratings"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
+    )
+    per_user = ratings.join(movies.select("movie_id"), "movie_id", "left_semi").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_total")
+    )
+    return per_genre.join(per_user, "user_id").select(
+        "user_id", "genre", "ratings", (F.col("ratings") / F.col("_total")).alias("share"), "mean_rating"
+    )
+
+
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
     """Count, mean, min, max and sample deviation of ratings per user (unrounded)."""
     stats = group_stats(ratings, ["user_id"], "rating")
@@ -298,6 +319,10 @@ def run_user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_rating_stats(clean_ratings(read_table(spark, tables_dir, "ratings")))
 
 
+def run_user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_genre_affinity(*_silver(spark, tables_dir))
+
+
 def run_movie_vote_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return movie_vote_counts(clean_ratings(read_table(spark, tables_dir, "ratings")))
 
@@ -499,3 +524,14 @@ b AS (SELECT user_id, movie_id, rating,
 SELECT v.variant, b.user_id, b.movie_id, b.rating, b.band
 FROM b, (VALUES ('native'), ('udf'), ('vectorized')) v(variant)
 """
+
+USER_GENRE_AFFINITY_SQL = f"""
+{_SILVER},
+pairs AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM clean_movies),
+totals AS (SELECT user_id, count(*) AS total FROM clean_ratings WHERE movie_id IN (SELECT movie_id FROM clean_movies)
+           GROUP BY user_id)
+SELECT r.user_id, p.genre, count(*) AS ratings, count(*) / any_value(t.total) AS share,
+       avg(CAST(r.rating AS DOUBLE)) AS mean_rating
+FROM clean_ratings r JOIN pairs p USING (movie_id) JOIN totals t USING (user_id)
+GROUP BY r.user_id, p.genre
+"""

@@ -163,6 +163,17 @@ def approx_fare_quantiles_by_zone(trips: DataFrame, accuracy: int = 10_000) -> D
     ).select("pu_location_id", "trips", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def zone_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and mean fare per pickup zone and hour of day, with the zone's name: the
+    data behind a demand heat map. Aggregated before the (broadcast) zone lookup."""
+    counts = trips.groupBy("pu_location_id", F.hour("tpep_pickup_datetime").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"), F.avg("fare_amount").alias("mean_fare")
+    )
+    z = _zones(zones)
+    joined = counts.join(z, counts.pu_location_id == z.location_id, "left")
+    return joined.select("pu_location_id", "zone", "hour", "trips", "mean_fare")
+
+
 def trips_by_month(trips: DataFrame) -> DataFrame:
     """Trips, revenue, mean distance and congestion-fee total per pickup month."""
     return trips.groupBy(F.trunc(F.to_date("tpep_pickup_datetime"), "month").alias("month")).agg(
@@ -249,6 +260,10 @@ def run_approx_fare_quantiles_by_zone(spark: SparkSession, tables_dir: str) -> D
     return approx_fare_quantiles_by_zone(_clean(spark, tables_dir))
 
 
+def run_zone_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_hour_demand(_clean(spark, tables_dir), read_table(spark, tables_dir, "taxi_zones"))
+
+
 def run_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips_by_month(_clean(spark, tables_dir))
 
@@ -361,3 +376,10 @@ SELECT tpep_pickup_datetime, pu_location_id, do_location_id, trip_distance, fare
 FROM clean_trips
 WHERE year(tpep_pickup_datetime) = 2025 AND month(tpep_pickup_datetime) = 3 AND fare_amount > 50
 """
+
+ZONE_HOUR_DEMAND_SQL = f"""{_CLEAN}
+SELECT t.pu_location_id, z.zone, CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+       avg(t.fare_amount) AS mean_fare
+FROM clean_trips t LEFT JOIN taxi_zones z ON z.location_id = t.pu_location_id
+GROUP BY t.pu_location_id, z.zone, hour(t.tpep_pickup_datetime)
+"""

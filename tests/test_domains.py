@@ -25,6 +25,7 @@ CASES = [
     (A.run_accident_crosstab, A.ACCIDENT_CROSSTAB_SQL),
     (A.run_accident_yearly_trend, A.ACCIDENT_YEARLY_TREND_SQL),
     (A.run_accidents_per_department_map, A.ACCIDENTS_PER_DEPARTMENT_MAP_SQL),
+    (A.run_accident_monthly_seasonality, A.ACCIDENT_MONTHLY_SEASONALITY_SQL),
     (T.run_validate_trips, T.VALIDATE_TRIPS_SQL),
     (T.run_clean_trips, T.CLEAN_TRIPS_SQL),
     (T.run_fill_trip_defaults, T.FILL_TRIP_DEFAULTS_SQL),
@@ -34,6 +35,7 @@ CASES = [
     (T.run_top_routes, T.TOP_ROUTES_SQL),
     (T.run_fare_anomalies, T.FARE_ANOMALIES_SQL),
     (T.run_trips_by_month, T.TRIPS_BY_MONTH_SQL),
+    (T.run_zone_hour_demand, T.ZONE_HOUR_DEMAND_SQL),
     (T.run_salted_trips_zones_join, T.SALTED_TRIPS_ZONES_JOIN_SQL),
     (T.run_trips_pruned_read, T.TRIPS_PRUNED_READ_SQL),
     (S.run_cast_property_sales, S.CAST_PROPERTY_SALES_SQL),

@@ -23,6 +23,7 @@ ORACLE_CASES = [
     (R.run_salted_ratings_movies_join, R.SALTED_RATINGS_MOVIES_JOIN_SQL),
     (R.run_ratings_silver_by_year, R.RATINGS_SILVER_BY_YEAR_SQL),
     (R.run_profile_rating_columns, R.PROFILE_RATING_COLUMNS_SQL),
+    (R.run_user_genre_affinity, R.USER_GENRE_AFFINITY_SQL),
 ]
 
 
