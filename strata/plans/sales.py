@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.quantiles import exact_percentiles, null_safe_join
 from strata.sources.files import read_table, write_parquet
-from strata.workspace import run_folder
+from strata.workspace import ensure_checkpoint_dir, run_folder
 
 DWELLING_TYPES = ("Maison", "Appartement")
 SALE_NATURE = "Vente"
@@ -78,7 +78,8 @@ def price_by_locality(prices: DataFrame) -> DataFrame:
     """Sales, mean and exact median price per m² by commune, by department and overall.
 
     Each priced sale is counted once per level (commune, department, all), like a
-    rollup; the medians come from :func:`exact_percentiles`, so the 'all' level and a
+    rollup; the expanded rows are checkpointed once and feed both the counts and the
+    medians, which come from :func:`exact_percentiles`, so the 'all' level and a
     dominant department are never gathered in one task.
     """
     price = F.col("price_per_m2")
@@ -94,13 +95,15 @@ def price_by_locality(prices: DataFrame) -> DataFrame:
             )
         )
     )
+    ensure_checkpoint_dir(prices.sparkSession)
+    levels = levels.checkpoint(eager=True)
     keys = ["level", "code_departement", "code_commune"]
     stats = levels.groupBy(*keys).agg(
         F.min("nom_commune").alias("nom_commune"),
         F.count(F.lit(1)).cast("bigint").alias("sales"),
         F.avg("price_per_m2").alias("mean_price_m2"),
     )
-    medians = exact_percentiles(levels, keys, "price_per_m2", {"median_price_m2": 0.5}).drop("n")
+    medians = exact_percentiles(levels, keys, "price_per_m2", {"median_price_m2": 0.5}, materialize=False).drop("n")
     return null_safe_join(stats, medians, keys).select(
         "level", "code_departement", "code_commune", "nom_commune", "sales", "mean_price_m2", "median_price_m2"
     )

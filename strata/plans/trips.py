@@ -17,7 +17,7 @@ from strata.operators.quality import fill_defaults, flag_failures, rule_failure_
 from strata.operators.ranking import top_n
 from strata.sources.files import read_parquet, read_table, write_parquet
 from strata.sources.formats import convert_formats
-from strata.workspace import run_folder
+from strata.workspace import ensure_checkpoint_dir, run_folder
 
 PERIOD_START = "2024-07-01 00:00:00"
 PERIOD_END = "2025-07-01 00:00:00"
@@ -135,10 +135,18 @@ def top_routes(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
 def fare_anomalies(trips: DataFrame, k: float = 1.5, zones_bound: int = ZONE_ROWS_BOUND) -> DataFrame:
     """Trips whose fare is not positive, or whose fare per mile lies outside the pickup
     zone's interquartile fences [q1 - k*IQR, q3 + k*IQR] (exact, interpolated quartiles
-    over the zone's positive fares). One row per flagged trip with its reason."""
-    with_fpm = trips.withColumn("fare_per_mile", safe_ratio("fare_amount", "trip_distance"))
+    over the zone's positive fares). One row per flagged trip with its reason.
+
+    The needed columns of the input are checkpointed once, so the quartiles and the
+    flagging pass share one computation of the (deduplicated) trips."""
+    ensure_checkpoint_dir(trips.sparkSession)
+    with_fpm = trips.select(
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "pu_location_id", "do_location_id",
+        "trip_distance", "fare_amount", safe_ratio("fare_amount", "trip_distance").alias("fare_per_mile"),
+    ).checkpoint(eager=True)
     quartiles = exact_percentiles(
-        with_fpm.where(F.col("fare_amount") > 0), ["pu_location_id"], "fare_per_mile", {"q1": 0.25, "q3": 0.75}
+        with_fpm.where(F.col("fare_amount") > 0), ["pu_location_id"], "fare_per_mile", {"q1": 0.25, "q3": 0.75},
+        materialize=False,
     ).select("pu_location_id", "q1", "q3")
     joined = with_fpm.join(bounded_broadcast(quartiles, zones_bound), "pu_location_id", "left")
     iqr = F.col("q3") - F.col("q1")
