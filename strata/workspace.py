@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (set for local sessions if unset)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    A local session with neither gets a private temporary folder as its checkpoint folder;
+    any other session without one is an error, since a machine-local folder would not
+    survive the loss of an executor.
+    """
     sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
@@ -30,10 +33,8 @@ def shared_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set: name a folder on shared storage "
             "(HDFS, S3, ...) so intermediate tables survive executor loss"
         )
-    root = tempfile.mkdtemp(prefix="strata-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="strata-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
