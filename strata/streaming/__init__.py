@@ -1,0 +1,2 @@
+"""Structured Streaming jobs over files arriving in a folder, with watermarks bounding state
+and exactly-once sinks."""

@@ -136,3 +136,33 @@ def test_approx_raters_within_bounds(spark, tables):
     assert len(merged) == len(exact) == got.count()
     assert (merged.votes_x == merged.votes_y).all()
     assert ((merged.raters_estimate - merged.exact).abs() <= 0.1 * merged.exact).all()
+
+
+def test_one_user_twice_counts_two_votes_one_rater(spark):
+    ratings = _ratings(spark, [(1, 5, 4.0, 1), (1, 5, 3.0, 2)])
+    movies = spark.createDataFrame([(5, "Five", "A")], "movie_id int, title string, genres string")
+    row = R.movie_popularity_unranked(ratings, movies).first()
+    assert (row.votes, row.raters, row.popularity) == (2, 1, 2)
+
+
+def test_rounded_mean_ties_break_on_votes(spark):
+    # movie 1: mean 4.434 over 20 votes -> 4.43; movie 2: mean 4.426 over 30 votes -> 4.43
+    rows = [(u, 1, 4.5, 1) for u in range(19)] + [(19, 1, 3.18, 1)]
+    rows += [(u, 2, 4.5, 1) for u in range(29)] + [(29, 2, 2.28, 1)]
+    movies = spark.createDataFrame([(1, "a", "G"), (2, "b", "G")], "movie_id int, title string, genres string")
+    got = [(r.movie_id, r.mean_rating, r.rank) for r in R.top_rated_movies(_ratings(spark, rows), movies).orderBy("rank").collect()]
+    assert got[0][1] == got[1][1] == 4.43
+    assert [g[0] for g in got] == [2, 1]
+
+
+def test_single_rating_has_no_deviation(spark):
+    row = R.user_rating_stats(_ratings(spark, [(9, 1, 5.0, 1)])).first()
+    assert row.votes == 1 and row.stddev_rating is None and row.mean_rating == 5.0
+
+
+def test_audit_of_empty_input_is_zero_percent(spark):
+    from strata.operators.quality import cleaning_audit
+
+    empty = _ratings(spark, [])
+    row = cleaning_audit(empty, R.clean_ratings(empty)).first()
+    assert (row.rows_before, row.rows_after, row.rows_removed, row.pct_removed) == (0, 0, 0, 0.0)
