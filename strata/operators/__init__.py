@@ -11,12 +11,14 @@ from strata.operators.quality import (
     profile_numeric,
     rule_failure_counts,
 )
+from strata.operators.quantiles import exact_percentiles, null_safe_join
 from strata.operators.ranking import rank_rows, top_k_per_group, top_n
 from strata.operators.stats import group_stats, key_skew_profile
 
 __all__ = [
     "bounded_broadcast",
     "cleaning_audit",
+    "exact_percentiles",
     "fill_defaults",
     "flag_failures",
     "group_stats",
@@ -24,6 +26,7 @@ __all__ = [
     "key_skew_profile",
     "latest_per_key",
     "lookup",
+    "null_safe_join",
     "passes",
     "profile_numeric",
     "rank_rows",
