@@ -366,7 +366,7 @@ def run_ratings_silver_by_year(spark: SparkSession, tables_dir: str) -> DataFram
     return back.select("user_id", "movie_id", "rating", "rated_at", "year")
 
 
-# --------------------------------------------------------------------------- oracle SQL
+# --------------------------------------------------------------------------- the same results in SQL
 
 CLEAN_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, rated_at FROM (

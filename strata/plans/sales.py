@@ -186,7 +186,7 @@ def run_sales_by_department_partitioned(spark: SparkSession, tables_dir: str) ->
     return read_lines_by_department(spark, path, lines.schema).select(*PARTITIONED_COLUMNS)
 
 
-# --------------------------------------------------------------------------- oracle SQL
+# --------------------------------------------------------------------------- the same results in SQL
 
 CAST_PROPERTY_SALES_SQL = r"""
 SELECT id_mutation,

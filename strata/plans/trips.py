@@ -296,7 +296,7 @@ def run_trips_format_conversion(spark: SparkSession, tables_dir: str) -> DataFra
     return convert_formats(_clean(spark, tables_dir), run_folder(spark, "trip_formats"))
 
 
-# --------------------------------------------------------------------------- oracle SQL
+# --------------------------------------------------------------------------- the same results in SQL
 
 _RULES_SQL = {
     "pickup_in_period": "tpep_pickup_datetime >= TIMESTAMP '2024-07-01' AND tpep_pickup_datetime < TIMESTAMP '2025-07-01'",

@@ -166,3 +166,10 @@ def test_audit_of_empty_input_is_zero_percent(spark):
     empty = _ratings(spark, [])
     row = cleaning_audit(empty, R.clean_ratings(empty)).first()
     assert (row.rows_before, row.rows_after, row.rows_removed, row.pct_removed) == (0, 0, 0, 0.0)
+
+
+def test_distributed_ranks_match_sql(spark, tables):
+    r = R.clean_ratings(R.read_table(spark, tables, "ratings"))
+    m = R.clean_movies(R.read_table(spark, tables, "movies"))
+    assert_same_rows(R.top_rated_movies(r, m), duck(tables, R.TOP_RATED_MOVIES_SQL))
+    assert_same_rows(R.movie_popularity(r, m), duck(tables, R.MOVIE_POPULARITY_SQL))
