@@ -1,20 +1,24 @@
 """Exact percentiles per group without gathering a group in one task's memory.
 
 Spark's exact ``percentile``/``median`` keep every distinct value of a group in one
-buffer, so a group holding a large share of the data must fit in one task's memory. Here
-the exact answer is found in three distributed steps:
+buffer, so a group holding a large share of the data must fit in one task's memory. When
+a group is larger than that allows, the exact answer is found by distributed selection:
 
 1. Per group, a mergeable quantile sketch (``percentile_approx``) gives two values that
    provably enclose each needed order statistic: its rank error is at most
-   ``n / accuracy``, and the bounds are taken ``2 / accuracy`` either side of the target.
+   ``n / accuracy`` and the bounds are taken ``2 / accuracy`` either side of the target.
    Exact min and max replace a bound that would fall off either end, and are the bounds
-   of groups of at most ``4 * accuracy`` rows, which are numbered whole.
+   of groups of at most ``4 * accuracy`` rows, which are kept whole.
 2. One pass counts, per group and target, the rows strictly below the lower bound (a
    partial aggregate) and keeps only the rows between the bounds: about
-   ``4 / accuracy`` of the group.
-3. The kept rows are numbered by value within (group, target); the two order statistics
-   around the target position are read off and interpolated linearly, exactly as
-   ``percentile`` does: position ``(n - 1) * p``.
+   ``4 / accuracy`` of the group. Each percentile needs the two order statistics around
+   its position ``(n - 1) * p``; each is tracked as a target of its own.
+3. While a target's candidate set is still large and holds more than one value, a grid
+   sketch over the candidates picks the cell that must contain its rank; exact counts
+   move its offset, and the set shrinks several hundred times per round. A tie block
+   ends the narrowing at once: a set holding one value is the answer.
+4. The few rows left per target are numbered by value; the statistics are read off and
+   interpolated linearly, exactly as ``percentile`` does.
 
 If a bound ever failed to enclose its target the query raises an error rather than
 returning a wrong value.
@@ -36,6 +40,12 @@ GROUPS_BROADCAST_BOUND = 100_000
 # whole; below that size the sketch's slack can be less than the one row of difference
 # between its rank definition and the interpolation position.
 SMALL_GROUP_FACTOR = 4
+# Candidate sets of at most this many rows are numbered in one window partition.
+FINISH_ROWS = 2_000_000
+# Grid of the narrowing sketches: each round keeps about 2 / GRID_POINTS + 4 / accuracy of
+# a target's candidates, so a round shrinks a large set several hundred times.
+GRID_POINTS = 1_000
+MAX_ROUNDS = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,21 +86,30 @@ def exact_percentiles(
     return _banded_percentiles(vals, keys, probs, accuracy)
 
 
-def _banded_percentiles(vals: DataFrame, keys: list[str], probs: Mapping[str, float], accuracy: int) -> DataFrame:
+def _banded_percentiles(
+    vals: DataFrame,
+    keys: list[str],
+    probs: Mapping[str, float],
+    accuracy: int,
+    finish_rows: int = FINISH_ROWS,
+) -> DataFrame:
     names = list(probs)
+    k = len(names)
     margin = 2.0 / accuracy
+    small_group = SMALL_GROUP_FACTOR * accuracy
+    tkeys = keys + ["_t"]
 
+    # Round 1: one sketch per group bounds every target; keep the rows between the bounds.
     lows = [max(0.0, probs[n] - margin) for n in names]
     highs = [min(1.0, probs[n] + margin) for n in names]
-    bounds = vals.groupBy(*keys).agg(
+    sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_v").alias("_min"),
         F.max("_v").alias("_max"),
         F.percentile_approx("_v", lows + highs, accuracy).alias("_q"),
     )
-    k = len(names)
-    small = F.col("_n") <= SMALL_GROUP_FACTOR * accuracy
-    bounds = bounds.select(
+    small = F.col("_n") <= small_group
+    bounds = sketch.select(
         *keys,
         "_n",
         *[
@@ -104,62 +123,104 @@ def _banded_percentiles(vals: DataFrame, keys: list[str], probs: Mapping[str, fl
     )
     tagged = null_safe_join(vals, bounded_broadcast(bounds, GROUPS_BROADCAST_BOUND), keys)
 
-    below = tagged.groupBy(*keys).agg(
-        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
-    )
+    # Each percentile needs two order statistics (floor and ceiling of its position); each
+    # becomes a target "_t" of its own, with one rank "_rank" to find.
     in_band = F.array_compact(
         F.array(
             *[
-                F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.lit(i))
+                F.when((F.col("_v") >= F.col(f"_lo{i}")) & (F.col("_v") <= F.col(f"_hi{i}")), F.array(F.lit(2 * i), F.lit(2 * i + 1)))
                 for i in range(k)
             ]
         )
     )
-    band = tagged.select(*keys, "_v", F.explode(in_band).alias("_t"))
-    numbered = band.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*keys, "_t").orderBy("_v")) - 1
+    candidates = tagged.select(*keys, "_v", F.explode(F.flatten(in_band)).alias("_t"))
+    below = tagged.groupBy(*keys).agg(
+        *[F.count_if(F.col("_v") < F.col(f"_lo{i}")).alias(f"_below{i}") for i in range(k)]
     )
-
     per_group = null_safe_join(bounds.select(*keys, "_n"), below, keys)
-    offsets = per_group.select(
+    targets = per_group.select(
         *keys,
         "_n",
-        F.explode(
+        F.inline(
             F.array(
                 *[
                     F.struct(
-                        F.lit(i).alias("_t"),
+                        F.lit(2 * i + side).alias("_t"),
                         F.col(f"_below{i}").alias("_below"),
                         ((F.col("_n") - 1) * F.lit(probs[names[i]])).alias("_pos"),
                     )
                     for i in range(k)
+                    for side in (0, 1)
                 ]
             )
-        ).alias("_o"),
-    ).select(*keys, "_n", "_o.*")
-    offsets = offsets.withColumns(
-        {"_r0": F.floor("_pos").cast("long"), "_r1": F.ceil("_pos").cast("long")}
+        ),
     )
-
-    located = null_safe_join(numbered, offsets.select(*keys, "_t", "_below", "_r0", "_r1"), keys + ["_t"])
-    located = located.withColumn("_rank", F.col("_below") + F.col("_r"))
-    picked = (
-        located.where((F.col("_rank") == F.col("_r0")) | (F.col("_rank") == F.col("_r1")))
-        .groupBy(*keys, "_t")
-        .agg(
-            F.max(F.when(F.col("_rank") == F.col("_r0"), F.col("_v"))).alias("_v0"),
-            F.max(F.when(F.col("_rank") == F.col("_r1"), F.col("_v"))).alias("_v1"),
+    targets = targets.withColumn(
+        "_rank", F.when(F.col("_t") % 2 == 0, F.floor("_pos")).otherwise(F.ceil("_pos")).cast("long")
+    )
+    candidates = candidates.checkpoint(eager=True)
+    targets = targets.checkpoint(eager=True)
+
+    # Later rounds: narrow each target's candidates with a grid sketch until every
+    # candidate set is small or holds a single value.
+    grid = [i / GRID_POINTS for i in range(GRID_POINTS + 1)]
+    for _ in range(MAX_ROUNDS):
+        stats = candidates.groupBy(*tkeys).agg(
+            F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax")
+        )
+        open_sets = stats.where((F.col("_m") > finish_rows) & (F.col("_vmin") < F.col("_vmax")))
+        if open_sets.limit(1).count() == 0:
+            break
+        cells = candidates.groupBy(*tkeys).agg(
+            F.count(F.lit(1)).alias("_m"), F.percentile_approx("_v", grid, accuracy).alias("_g")
+        )
+        local = (F.col("_rank") - F.col("_below")) / F.col("_m")
+        i_lo = F.greatest(F.lit(0), F.floor((local - margin) * GRID_POINTS)).cast("int")
+        i_hi = F.least(F.lit(GRID_POINTS), F.ceil((local + margin) * GRID_POINTS)).cast("int")
+        keep_all = F.col("_m") <= small_group
+        window = null_safe_join(targets.select(*tkeys, "_below", "_rank"), cells, tkeys).select(
+            *tkeys,
+            F.when(keep_all, F.lit(float("-inf"))).otherwise(F.element_at("_g", i_lo + 1)).alias("_lo"),
+            F.when(keep_all, F.lit(float("inf"))).otherwise(F.element_at("_g", i_hi + 1)).alias("_hi"),
+        )
+        placed = null_safe_join(candidates, bounded_broadcast(window, GROUPS_BROADCAST_BOUND), tkeys)
+        advanced = placed.groupBy(*tkeys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_add"))
+        targets = (
+            null_safe_join(targets, advanced, tkeys, how="left")
+            .withColumn("_below", F.col("_below") + F.coalesce(F.col("_add"), F.lit(0)))
+            .drop("_add")
+            .checkpoint(eager=True)
         )
+        candidates = (
+            placed.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+            .select(*keys, "_v", "_t")
+            .checkpoint(eager=True)
+        )
+
+    # Finish: a set holding one value answers directly; otherwise number the few rows left.
+    stats = candidates.groupBy(*tkeys).agg(F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax"))
+    uniform = stats.where(F.col("_vmin") == F.col("_vmax")).select(*tkeys, F.col("_vmin").alias("_value"))
+    mixed = null_safe_join(candidates, stats.where(F.col("_vmin") < F.col("_vmax")).select(*tkeys), tkeys)
+    numbered = mixed.withColumn("_r", F.row_number().over(Window.partitionBy(*tkeys).orderBy("_v")) - 1)
+    located = null_safe_join(numbered, targets.select(*tkeys, "_below", "_rank"), tkeys)
+    sorted_hits = located.where(F.col("_below") + F.col("_r") == F.col("_rank")).select(
+        *tkeys, F.col("_v").alias("_value")
+    )
+    values = uniform.unionByName(sorted_hits)
+
+    answered = null_safe_join(targets, values, tkeys, how="left")
+    checked = F.when(F.col("_value").isNotNull(), F.col("_value")).otherwise(
+        F.raise_error(F.lit("percentile bounds did not enclose the target rank"))
+    )
+    per_side = answered.select(*keys, "_n", "_pos", "_t", checked.alias("_value"))
+    per_target = per_side.groupBy(*keys, (F.col("_t") / 2).cast("int").alias("_i")).agg(
+        F.first("_n").alias("_n"),
+        F.first("_pos").alias("_pos"),
+        F.max(F.when(F.col("_t") % 2 == 0, F.col("_value"))).alias("_v0"),
+        F.max(F.when(F.col("_t") % 2 == 1, F.col("_value"))).alias("_v1"),
     )
-    targets = null_safe_join(offsets, picked, keys + ["_t"], how="left")
-    found = F.col("_v0").isNotNull() & F.col("_v1").isNotNull()
-    value_at = F.when(
-        found, F.col("_v0") + (F.col("_pos") - F.col("_r0")) * (F.col("_v1") - F.col("_v0"))
-    ).otherwise(F.raise_error(F.lit("percentile bounds did not enclose the target rank")))
-    per_target = targets.select(*keys, "_n", "_t", value_at.cast("double").alias("_value"))
-
-    result = per_target.groupBy(*keys).agg(
+    interpolated = F.col("_v0") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v1") - F.col("_v0"))
+    return per_target.groupBy(*keys).agg(
         F.first("_n").cast("bigint").alias("n"),
-        *[F.max(F.when(F.col("_t") == i, F.col("_value"))).alias(names[i]) for i in range(k)],
+        *[F.max(F.when(F.col("_i") == i, interpolated)).alias(names[i]) for i in range(k)],
     )
-    return result

@@ -30,7 +30,7 @@ def test_matches_numpy(spark, accuracy):
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     got = {r.g: r.asDict() for r in exact_percentiles(df, ["g"], "v", PROBS, accuracy).collect()}
     vals = df.select("g", F.col("v").alias("_v")).where("_v IS NOT NULL")
-    banded = {r.g: r.asDict() for r in _banded_percentiles(vals, ["g"], PROBS, accuracy).collect()}
+    banded = {r.g: r.asDict() for r in _banded_percentiles(vals, ["g"], PROBS, accuracy, finish_rows=50).collect()}
     assert set(banded) == set(got)
     for g in got:
         assert banded[g]["n"] == got[g]["n"]
@@ -58,3 +58,15 @@ def test_matches_spark_percentile(spark, tables):
     )
     assert joined.count() == ours.count() == theirs.count()
     assert joined.agg(F.max("d")).first()[0] < 1e-9
+
+
+def test_narrowing_stops_at_a_tie_block(spark):
+    # a third of the values are one flat fare; the median sits inside that block
+    rng = np.random.default_rng(5)
+    rows = [("z", 70.0)] * 4000 + [("z", float(x)) for x in rng.uniform(0, 140, 8000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    vals = df.select("g", F.col("v").alias("_v"))
+    got = _banded_percentiles(vals, ["g"], {"median": 0.5, "q1": 0.25}, 100, finish_rows=10).first()
+    values = np.array([v for _, v in rows])
+    assert got.median == pytest.approx(float(np.percentile(values, 50)), abs=1e-12)
+    assert got.q1 == pytest.approx(float(np.percentile(values, 25)), abs=1e-12)
