@@ -2,7 +2,7 @@
 
 from strata.operators.dedup import latest_per_key, smallest_per_key
 from strata.operators.joins import bounded_broadcast, hot_keys, lookup, salted_left_join
-from strata.operators.layout import repartition_by
+from strata.operators.layout import materialized, repartition_by
 from strata.operators.quality import (
     cleaning_audit,
     fill_defaults,
@@ -26,6 +26,7 @@ __all__ = [
     "key_skew_profile",
     "latest_per_key",
     "lookup",
+    "materialized",
     "null_safe_join",
     "passes",
     "profile_numeric",

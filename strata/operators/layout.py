@@ -1,9 +1,11 @@
-"""Data layout: redistributing a table by key before it is reused or written."""
+"""Data layout: redistributing a table by key, and keeping a shared table computed while several analyses read it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +21,20 @@ def repartition_by(df: DataFrame, n: int, keys: Sequence[str], tag: str | None =
     if tag:
         out = out.withColumn(tag, F.spark_partition_id())
     return out
+
+
+@contextmanager
+def materialized(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
+    """Keep ``df`` computed once while several analyses read it, then release it.
+
+    The table is persisted (spilling to local disk when memory is short) and counted so
+    it is built before the first reader; blocks lost with an executor are rebuilt from
+    lineage. Use it around the actions that share the table: results left lazy past the
+    block would recompute it.
+    """
+    kept = df.persist(level)
+    kept.count()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.layout import materialized
 from strata.plans import accidents as A
 from strata.plans import ratings as R
 from strata.plans import sales as S
@@ -53,8 +54,8 @@ def _write_large(df: DataFrame, folder: str, name: str) -> DataFrame:
 def ratings_job(spark: SparkSession, ratings_csv: str, movies_csv: str, out: str) -> DataFrame:
     """Raw rating and movie CSV exports to silver Parquet to the three gold results.
 
-    Gold 2 (popularity) is written first and gold 3 (best per genre) is computed from the
-    stored gold 2, so the per-movie aggregation runs once.
+    Silver ratings are kept computed while gold 1 and gold 2 read them; gold 3 (best per
+    genre) is computed from the stored gold 2, so the per-movie aggregation runs once.
     """
     raw_ratings = ingest.read_ratings_csv(spark, ratings_csv)
     raw_movies = ingest.read_movies_csv(spark, movies_csv)
@@ -64,12 +65,13 @@ def ratings_job(spark: SparkSession, ratings_csv: str, movies_csv: str, out: str
     movies = read_parquet(spark, f"{out}/silver/movies")
 
     gold = f"{out}/gold"
-    top = R.export_ranked_gold(
-        R.top_rated_unranked(ratings, movies), R.top_rated_order(), R.TOP_RATED_COLUMNS, gold, "top_rated"
-    )
-    popularity = R.export_ranked_gold(
-        R.movie_popularity_unranked(ratings, movies), R.popularity_order(), R.POPULARITY_COLUMNS, gold, "popularity"
-    )
+    with materialized(ratings) as shared:
+        top = R.export_ranked_gold(
+            R.top_rated_unranked(shared, movies), R.top_rated_order(), R.TOP_RATED_COLUMNS, gold, "top_rated"
+        )
+        popularity = R.export_ranked_gold(
+            R.movie_popularity_unranked(shared, movies), R.popularity_order(), R.POPULARITY_COLUMNS, gold, "popularity"
+        )
     per_genre = R.export_gold(R.top_movies_per_genre(popularity), gold, "top_per_genre")
     return _counted(
         spark,

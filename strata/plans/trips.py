@@ -15,7 +15,7 @@ from strata.operators.joins import bounded_broadcast, hot_keys, salted_left_join
 from strata.operators.quantiles import exact_percentiles
 from strata.operators.quality import fill_defaults, flag_failures, rule_failure_counts
 from strata.operators.ranking import top_n
-from strata.sources.files import read_parquet, read_table, write_parquet
+from strata.sources.files import read_parquet, read_table, read_where, write_parquet
 from strata.sources.formats import convert_formats
 from strata.workspace import ensure_checkpoint_dir, run_folder
 
@@ -216,8 +216,10 @@ def read_silver_month(spark: SparkSession, path: str, year: int, month: int,
                       predicate: Column | None = None) -> DataFrame:
     """Read one pickup month of silver trips: the partition filter prunes every other
     folder at listing time and ``predicate`` is pushed into the Parquet scan."""
-    df = spark.read.parquet(path).where((F.col("year") == year) & (F.col("month") == month))
-    return df.where(predicate) if predicate is not None else df
+    condition = (F.col("year") == year) & (F.col("month") == month)
+    if predicate is not None:
+        condition = condition & predicate
+    return read_where(spark, path, condition)
 
 
 # --------------------------------------------------------------------------- runners

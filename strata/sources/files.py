@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,17 @@ def read_parquet(spark: SparkSession, path: PathLike, schema: T.StructType | Non
     return _load(lambda p: reader.parquet(*p), path)
 
 
+def read_where(spark: SparkSession, path: str, condition: Column, schema: T.StructType | None = None) -> DataFrame:
+    """Read a partitioned Parquet table keeping the rows that match ``condition``.
+
+    Conditions on partition columns prune whole folders when files are listed
+    (``PartitionFilters``); conditions on data columns are pushed into the Parquet reader
+    (``PushedFilters``) and skip row groups by their statistics.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return _load(lambda p: reader.parquet(*p), path).where(condition)
+
+
 def read_csv(
     spark: SparkSession,
     path: PathLike,
