@@ -3,8 +3,14 @@
 Spark filters late rows against the watermark of the previous micro-batch by default, so
 that several stateful operators can be chained. These jobs have a single stateful
 operator and promise that a row is late exactly when it is behind the watermark of its
-own micro-batch, so they start their queries with Spark's documented setting for that
-rule. The setting is read when a query starts; the session's value is restored at once.
+own micro-batch. Spark keeps that earlier rule behind the SQL setting
+``spark.sql.streaming.statefulOperator.allowMultiple`` (an internal setting: it is not
+listed by ``SET -v``), so the queries are started with it turned off; it is read when a
+query starts and the session's value is restored at once.
+
+A custom state function (``applyInPandasWithState``) cannot express the rule instead:
+event-time timeouts need the watermark column in its input, which brings back the
+previous-batch filter, and processing-time timeouts keep an available-now query running.
 """
 
 from __future__ import annotations
