@@ -46,6 +46,7 @@ CASES = [
     (S.run_sales_by_department_partitioned, S.SALES_BY_DEPARTMENT_PARTITIONED_SQL),
     (ST.run_station_status_flatten, ST.STATION_STATUS_FLATTEN_SQL),
     (ST.run_station_availability, ST.STATION_AVAILABILITY_SQL),
+    (ST.run_station_hourly_occupancy, ST.STATION_HOURLY_OCCUPANCY_SQL),
     (D.run_drive_failure_rates, D.DRIVE_FAILURE_RATES_SQL),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[1]}.{c[0].__name__}" for c in CASES]

@@ -64,3 +64,23 @@ def test_cleaning_is_idempotent(spark, tables):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     movies = R.clean_movies(read_table(spark, tables, "movies"))
     assert R.clean_movies(movies).exceptAll(movies).count() == 0
+
+
+def test_materialized_releases_its_cache(spark):
+    from strata.operators.layout import materialized
+
+    df = spark.range(0, 100).select((F.col("id") % 3).alias("k"))
+    with materialized(df) as kept:
+        assert kept.is_cached and kept.groupBy("k").count().count() == 3
+    assert not kept.is_cached
+
+
+def test_read_where_prunes_partitions(spark, scratch):
+    from strata.sources.files import read_where, write_parquet
+
+    df = spark.range(0, 60).select("id", (F.col("id") % 3).alias("part"))
+    write_parquet(df, scratch, partition_by=["part"])
+    got = read_where(spark, scratch, (F.col("part") == 1) & (F.col("id") > 30))
+    plan = plan_text(got, "simple")
+    assert "PartitionFilters: [isnotnull(part" in plan and "GreaterThan(id,30)" in plan
+    assert sorted(r.id for r in got.collect()) == [i for i in range(31, 60) if i % 3 == 1]
