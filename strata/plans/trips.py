@@ -125,9 +125,9 @@ def top_routes(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
     pairs = trips.groupBy("pu_location_id", "do_location_id").agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
     order = [F.col("trips").desc(), F.col("pu_location_id").asc(), F.col("do_location_id").asc()]
     top = top_n(pairs, order, n)
-    names = zones.select("location_id", "zone")
-    pu = bounded_broadcast(names.withColumnsRenamed({"location_id": "pu_id", "zone": "pu_zone"}), ZONE_ROWS_BOUND)
-    do = bounded_broadcast(names.withColumnsRenamed({"location_id": "do_id", "zone": "do_zone"}), ZONE_ROWS_BOUND)
+    names = bounded_broadcast(zones.select("location_id", "zone"), ZONE_ROWS_BOUND)
+    pu = names.withColumnsRenamed({"location_id": "pu_id", "zone": "pu_zone"})
+    do = names.withColumnsRenamed({"location_id": "do_id", "zone": "do_zone"})
     named = top.join(pu, top.pu_location_id == pu.pu_id, "left").join(do, top.do_location_id == do.do_id, "left")
     return named.select("rank", "pu_location_id", "do_location_id", "pu_zone", "do_zone", "trips")
 
