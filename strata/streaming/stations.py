@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.expressions import epoch_seconds_to_instant, instant_to_ntz
+from strata.functions.expressions import epoch_seconds_to_instant
 from strata.operators.joins import bounded_broadcast
 from strata.plans.stations import STATION_ROWS_BOUND, flatten_station_status
 from strata.sources import schemas
 from strata.streaming.control import run_to_end
 from strata.streaming.sinks import latest_versions, versioned_batches
+from strata.streaming.windows import tumbling_window_aggregate
 
 WATERMARK = "30 minutes"
 # A repeated report is late only when strictly older than its batch's watermark, and the
@@ -75,18 +76,15 @@ def _events(polls: DataFrame) -> DataFrame:
 
 
 def hourly_bikes(polls: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    agg = (
-        _events(polls)
-        .withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", WINDOW).alias("w"), "station_id")
-        .agg(F.count(F.lit(1)).alias("reports"), F.avg("num_bikes_available").alias("mean_bikes"))
-    )
-    return agg.select(
-        instant_to_ntz("w.start").alias("window_start"),
-        "station_id",
-        F.col("reports").cast("bigint").alias("reports"),
-        F.col("mean_bikes").cast("double").alias("mean_bikes"),
+    """Reports and mean available bikes per station and UTC hour of report time."""
+    windows = tumbling_window_aggregate(
+        _events(polls), "event_time", ["station_id"], WINDOW, watermark,
+        [
+            F.count(F.lit(1)).cast("bigint").alias("reports"),
+            F.avg("num_bikes_available").cast("double").alias("mean_bikes"),
+        ],
     )
+    return windows.select("window_start", "station_id", "reports", "mean_bikes")
 
 
 def run_hourly_bikes_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> None:

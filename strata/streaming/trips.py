@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.expressions import instant_to_ntz, ntz_to_instant
+from strata.functions.expressions import ntz_to_instant
 from strata.plans.trips import trip_rules
 from strata.sources import schemas
 from strata.streaming.control import run_to_end
 from strata.streaming.sinks import latest_versions, versioned_batches
+from strata.streaming.windows import tumbling_window_aggregate
 
 WATERMARK = "2 hours"
 WINDOW = "1 hour"
@@ -46,17 +47,11 @@ def hourly_counts(trips: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """Trips and revenue per pickup hour, with late rows bounded by ``watermark``."""
     in_period = trips.where(trip_rules()["pickup_in_period"])
     events = in_period.withColumn("event_time", ntz_to_instant("tpep_pickup_datetime"))
-    windows = (
-        events.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", WINDOW).alias("w"))
-        .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
-    )
-    return windows.select(
-        instant_to_ntz("w.start").alias("window_start"),
-        instant_to_ntz("w.end").alias("window_end"),
-        F.col("trips").cast("bigint").alias("trips"),
-        F.col("revenue").cast("double").alias("revenue"),
+    windows = tumbling_window_aggregate(
+        events, "event_time", [], WINDOW, watermark,
+        [F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("total_amount").cast("double").alias("revenue")],
     )
+    return windows.select("window_start", "window_end", "trips", "revenue")
 
 
 def run_hourly_trip_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> None:
