@@ -70,6 +70,9 @@ def salted_left_join(
     hash-partitioned on (key, salt), so one hot key lands in up to ``buckets`` partitions
     instead of one. Cold keys keep salt 0. The output equals ``facts.join(dim, key, "left")``
     for any choice of hot keys or bucket count.
+
+    ``hot`` is broadcast, so it must be small: :func:`hot_keys` returns at most
+    ``1 / min_share`` keys.
     """
     n = partitions or _shuffle_partitions(facts)
     hot_flag = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
