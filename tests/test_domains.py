@@ -49,6 +49,7 @@ CASES = [
     (ST.run_station_hourly_occupancy, ST.STATION_HOURLY_OCCUPANCY_SQL),
     (D.run_drive_failure_rates, D.DRIVE_FAILURE_RATES_SQL),
     (D.run_drive_monthly_health, D.DRIVE_MONTHLY_HEALTH_SQL),
+    (D.run_drive_failure_by_age, D.DRIVE_FAILURE_BY_AGE_SQL),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[1]}.{c[0].__name__}" for c in CASES]
 
