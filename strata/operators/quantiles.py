@@ -67,23 +67,37 @@ def exact_percentiles(
     ``probs``, the exact linearly interpolated percentile of ``value``.
 
     The (keys, value) projection is checkpointed once (unless ``materialize`` is off
-    because the caller already cut the lineage), so the upstream plan runs a single time.
-    When every group holds at most ``4 * accuracy`` values, Spark's in-memory exact
-    ``percentile`` is used directly; otherwise the banded method above.
+    because the caller already cut the lineage), so the upstream plan runs a single time;
+    the rows of large groups are checkpointed once more on their own.
+    Groups of at most ``4 * accuracy`` values use Spark's in-memory exact ``percentile``;
+    only larger groups take the distributed selection above.
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if materialize:
         ensure_checkpoint_dir(df.sparkSession)
         vals = vals.checkpoint(eager=True)
-    largest = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= SMALL_GROUP_FACTOR * accuracy:
-        names = list(probs)
-        return vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).cast("bigint").alias("n"),
-            F.percentile("_v", [float(probs[n]) for n in names]).alias("_p"),
-        ).select(*keys, "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
-    return _banded_percentiles(vals, keys, probs, accuracy)
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    small_limit = SMALL_GROUP_FACTOR * accuracy
+    largest = sizes.agg(F.max("_n")).first()[0]
+    if largest is None or largest <= small_limit:
+        return _in_memory_percentiles(vals, keys, probs)
+    # Only groups too large for one task's memory take the distributed path; there are at
+    # most (rows / small_limit) of them, so their keys are a bounded broadcast.
+    large = bounded_broadcast(sizes.where(F.col("_n") > small_limit).select(*keys), GROUPS_BROADCAST_BOUND)
+    small_part = _in_memory_percentiles(null_safe_join(vals, large, keys, how="left_anti"), keys, probs)
+    large_vals = null_safe_join(vals, large, keys, how="left_semi").checkpoint(eager=True)
+    large_part = _banded_percentiles(large_vals, keys, probs, accuracy)
+    return small_part.unionByName(large_part)
+
+
+def _in_memory_percentiles(vals: DataFrame, keys: list[str], probs: Mapping[str, float]) -> DataFrame:
+    """Spark's exact ``percentile`` per group; used only for groups of bounded size."""
+    names = list(probs)
+    return vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.percentile("_v", [float(probs[n]) for n in names]).alias("_p"),
+    ).select(*keys, "n", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
 
 
 def _banded_percentiles(
@@ -121,6 +135,8 @@ def _banded_percentiles(
             for i in range(k)
         ],
     )
+    # One row per group: stored once, so the sketch is not recomputed by each branch below.
+    bounds = bounds.checkpoint(eager=True)
     tagged = null_safe_join(vals, bounded_broadcast(bounds, GROUPS_BROADCAST_BOUND), keys)
 
     # Each percentile needs two order statistics (floor and ceiling of its position); each
@@ -183,6 +199,7 @@ def _banded_percentiles(
             F.when(keep_all, F.lit(float("-inf"))).otherwise(F.element_at("_g", i_lo + 1)).alias("_lo"),
             F.when(keep_all, F.lit(float("inf"))).otherwise(F.element_at("_g", i_hi + 1)).alias("_hi"),
         )
+        window = window.checkpoint(eager=True)
         placed = null_safe_join(candidates, bounded_broadcast(window, GROUPS_BROADCAST_BOUND), tkeys)
         advanced = placed.groupBy(*tkeys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_add"))
         targets = (
