@@ -8,6 +8,7 @@ per word.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_MARKS = _SPACE.copy()
+_MARKS[list(string.punctuation.encode())] = True
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -71,7 +74,8 @@ class Words(NamedTuple):
     """Words of a block of texts, in order.
 
     ``bounds[i]:bounds[i + 1]`` are the words of text ``i`` of the block; ``starts`` and
-    ``ends`` are their places in ``data``, the UTF-8 bytes of the block.
+    ``ends`` are their places in ``data``, the UTF-8 bytes of the block, where text ``i``
+    begins at ``texts[i]``.
     """
 
     hashes: np.ndarray
@@ -79,6 +83,7 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    texts: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -103,9 +108,12 @@ class Words(NamedTuple):
         return first, owner, run_hashes(self.hashes, first, last)
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``."""
-    inside = ~_SPACE[data]
+def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, at_marks: bool = False) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``.
+
+    ``fold_case`` takes A-Z as a-z; ``at_marks`` ends words at ASCII punctuation as well.
+    """
+    inside = ~(_MARKS if at_marks else _SPACE)[data]
     begin, last = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -114,11 +122,11 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> Words:
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(last) + 1
     hashes = run_hashes((_FOLDED if fold_case else _EXACT)[data], starts, ends)
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def text_blocks(
-    texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES
+    texts: pa.Array, fold_case: bool = False, at_marks: bool = False, block_bytes: int = BLOCK_BYTES
 ) -> Iterator[tuple[slice, Words]]:
     """Blocks of an Arrow text column: the rows they cover and their words (NULL: none)."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -132,5 +140,5 @@ def text_blocks(
         end = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         own = offsets[row : end + 1]
-        yield slice(row, end), words_of(data[own[0] : own[-1]], own - own[0], fold_case)
+        yield slice(row, end), words_of(data[own[0] : own[-1]], own - own[0], fold_case, at_marks)
         row = end
