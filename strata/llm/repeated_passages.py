@@ -19,9 +19,9 @@ from strata.llm.words import Words, run_hashes, text_blocks
 
 #: Words of the runs that anchors are chosen from.
 ANCHOR_WORDS = 3
-#: Bits of the filter that tells repeated anchors, 32 MB at any corpus size. Anchors that meet
+#: Bits of the filter that tells repeated anchors, 8 MB at any corpus size. Anchors that meet
 #: in a bit cost time and change no result.
-FILTER_BITS = 1 << 28
+FILTER_BITS = 1 << 26
 _SLICE = 1 << 15
 #: An anchor found more often than this hands its windows on one by one, each by its own hash.
 HOT_ANCHOR = 5_000
