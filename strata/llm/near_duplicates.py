@@ -162,8 +162,10 @@ def near_duplicates(docs: DataFrame, length: int = 5, similarity: float = 0.8) -
     docs = docs.select("doc_id", "text")
     signed = stored(_signed(docs, length), "signatures")
     filled = signed.where("n_shingles > 0")
-    nodes = filled.groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first"))
-    nodes = stored(nodes.select("set_key", "first.*"), "sets")
+    nodes = filled.groupBy("set_key").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "bands")).alias("first")
+    )
+    nodes = stored(nodes.select("set_key", "first.doc_id", "first.bands"), "sets")
     stars = stored(_stars(nodes.select("set_key", F.explode("bands").alias("band"))), "candidates")
 
     wanted = stars.select("set_key").union(stars.select("hub")).distinct().join(nodes.select("set_key", "doc_id"), "set_key")
