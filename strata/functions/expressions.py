@@ -46,9 +46,21 @@ def iso_weekday(c: ColumnLike) -> Column:
     return (F.weekday(col_of(c)) + 1).cast("int")
 
 
+def micros_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Microseconds from one zone-less timestamp to another.
+
+    Taken from the fields of their difference, which no session time zone affects: the hour
+    that summer time skips is an hour like any other.
+    """
+    span = col_of(end) - col_of(start)
+    days, hours, minutes = (F.extract(F.lit(part), span).cast("bigint") for part in ("DAY", "HOUR", "MINUTE"))
+    whole = (days * 24 + hours) * 3_600 + minutes * 60
+    return whole * 1_000_000 + (F.extract(F.lit("SECOND"), span) * 1_000_000).cast("bigint")
+
+
 def ntz_micros(c: ColumnLike) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), col_of(c))
+    return micros_between(_epoch_ntz(), c)
 
 
 def ntz_to_instant(c: ColumnLike) -> Column:

@@ -1,7 +1,7 @@
 """Reusable relational operators."""
 
 from strata.operators.dedup import latest_per_key, smallest_per_key
-from strata.operators.joins import bounded_broadcast, hot_keys, lookup, salted_left_join
+from strata.operators.joins import hot_keys, lookup, salted_left_join
 from strata.operators.layout import materialized, repartition_by
 from strata.operators.quality import (
     cleaning_audit,
@@ -16,7 +16,6 @@ from strata.operators.ranking import rank_rows, top_k_per_group, top_n
 from strata.operators.stats import group_stats, key_skew_profile
 
 __all__ = [
-    "bounded_broadcast",
     "cleaning_audit",
     "exact_percentiles",
     "fill_defaults",

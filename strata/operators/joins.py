@@ -1,4 +1,4 @@
-"""Joins: size-checked lookups and salted joins for hot keys."""
+"""Joins: lookups and joins that spread hot keys."""
 
 from __future__ import annotations
 
@@ -7,39 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A dimension is broadcast only when it has at most this many rows (counted, not guessed).
-DEFAULT_BROADCAST_ROWS = 200_000
 
+def lookup(facts: DataFrame, dim: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join adding dimension attributes; by default unmatched facts keep NULLs.
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however large the
-    table is. A larger table is returned unhinted and joins by shuffle (sort-merge, or a
-    runtime broadcast that adaptive execution picks from real sizes).
+    Spark broadcasts the dimension when its measured size allows, also while the query runs.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def lookup(
-    facts: DataFrame,
-    dim: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Left equi-join adding dimension attributes; unmatched facts keep NULLs."""
-    return facts.join(bounded_broadcast(dim, max_broadcast_rows), on=on, how=how)
-
-
-def _shuffle_partitions(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(int(value), 1)
-    except ValueError:
-        return 200
+    return facts.join(dim, on=on, how=how)
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
@@ -54,45 +28,22 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     return counts.where(F.col("_rows") >= F.lit(min_share) * total).select(key)
 
 
-def salted_left_join(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    hot: DataFrame,
-    buckets: int,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Left join ``facts`` to a keyed ``dim`` with each hot key spread over ``buckets`` tasks.
+def salted_left_join(facts: DataFrame, dim: DataFrame, key: str, hot: DataFrame, buckets: int) -> DataFrame:
+    """Left join ``facts`` to a keyed ``dim`` with hot and NULL keys spread over ``buckets`` tasks.
 
-    Fact rows of a hot key get a salt in ``0 .. buckets - 1`` from a hash of the row's
-    values, so a recomputed task (after an executor is lost) salts every row the same way;
-    the dimension rows of hot keys are copied once per salt. Both sides are
-    hash-partitioned on (key, salt), so one hot key lands in up to ``buckets`` partitions
-    instead of one. Cold keys keep salt 0. The output equals ``facts.join(dim, key, "left")``
-    for any choice of hot keys or bucket count.
+    Fact rows of those keys are dealt out by a hash of all their values, so a recomputed task
+    deals them alike, and meet the few dimension rows of hot keys by broadcast. All other rows
+    join as usual. The output equals ``facts.join(dim, key, "left")`` for any choice of hot keys
+    or bucket count.
 
     ``hot`` is broadcast, so it must be small: :func:`hot_keys` returns at most
     ``1 / min_share`` keys.
     """
-    n = partitions or _shuffle_partitions(facts)
-    hot_flag = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
-    row_hash = F.xxhash64(*[F.col(c) for c in facts.columns])
-    salted_facts = (
-        facts.join(hot_flag, on=key, how="left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(0))
-        .drop("_hot")
-        .repartition(n, key, "_salt")
-    )
-    salted_dim = (
-        dim.join(hot_flag, on=key, how="left")
-        .withColumn(
-            "_salt",
-            F.explode(
-                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop("_hot")
-        .repartition(n, key, "_salt")
-    )
-    joined = salted_facts.join(salted_dim, on=[key, "_salt"], how="left")
-    return joined.select(*facts.columns, *[c for c in dim.columns if c != key])
+    columns = [*facts.columns, *[c for c in dim.columns if c != key]]
+    flag = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    flagged = facts.join(flag, on=key, how="left")
+    spread = F.col("_hot").isNotNull() | F.col(key).isNull()
+    salted = flagged.where(spread).select(*facts.columns).repartition(buckets, F.xxhash64(*facts.columns))
+    usual = flagged.where(~spread).select(*facts.columns)
+    hot_dim = F.broadcast(dim.join(flag, on=key, how="left_semi"))
+    return salted.join(hot_dim, key, "left").select(*columns).unionByName(usual.join(dim, key, "left").select(*columns))

@@ -31,11 +31,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.joins import bounded_broadcast
 from strata.workspace import ensure_checkpoint_dir
 
 DEFAULT_ACCURACY = 10_000
-GROUPS_BROADCAST_BOUND = 100_000
 # Groups of at most this many times ``accuracy`` rows are small enough to be numbered
 # whole; below that size the sketch's slack can be less than the one row of difference
 # between its rank definition and the interpolation position.
@@ -45,7 +43,6 @@ FINISH_ROWS = 2_000_000
 # Grid of the narrowing sketches: each round keeps about 2 / GRID_POINTS + 4 / accuracy of
 # a target's candidates, so a round shrinks a large set several hundred times.
 GRID_POINTS = 1_000
-MAX_ROUNDS = 8
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -82,9 +79,9 @@ def exact_percentiles(
     largest = sizes.agg(F.max("_n")).first()[0]
     if largest is None or largest <= small_limit:
         return _in_memory_percentiles(vals, keys, probs)
-    # Only groups too large for one task's memory take the distributed path; there are at
-    # most (rows / small_limit) of them, so their keys are a bounded broadcast.
-    large = bounded_broadcast(sizes.where(F.col("_n") > small_limit).select(*keys), GROUPS_BROADCAST_BOUND)
+    # Only groups too large for one task's memory take the distributed path; their keys
+    # are few: at most (rows / small_limit).
+    large = sizes.where(F.col("_n") > small_limit).select(*keys)
     small_part = _in_memory_percentiles(null_safe_join(vals, large, keys, how="left_anti"), keys, probs)
     large_vals = null_safe_join(vals, large, keys, how="left_semi").checkpoint(eager=True)
     large_part = _banded_percentiles(large_vals, keys, probs, accuracy)
@@ -137,7 +134,7 @@ def _banded_percentiles(
     )
     # One row per group: stored once, so the sketch is not recomputed by each branch below.
     bounds = bounds.checkpoint(eager=True)
-    tagged = null_safe_join(vals, bounded_broadcast(bounds, GROUPS_BROADCAST_BOUND), keys)
+    tagged = null_safe_join(vals, bounds, keys)
 
     # Each percentile needs two order statistics (floor and ceiling of its position); each
     # becomes a target "_t" of its own, with one rank "_rank" to find.
@@ -180,13 +177,18 @@ def _banded_percentiles(
     # Later rounds: narrow each target's candidates with a grid sketch until every
     # candidate set is small or holds a single value.
     grid = [i / GRID_POINTS for i in range(GRID_POINTS + 1)]
-    for _ in range(MAX_ROUNDS):
+    before = None
+    while True:
         stats = candidates.groupBy(*tkeys).agg(
             F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax")
         )
         open_sets = stats.where((F.col("_m") > finish_rows) & (F.col("_vmin") < F.col("_vmax")))
-        if open_sets.limit(1).count() == 0:
+        largest = open_sets.agg(F.max("_m")).first()[0]
+        if largest is None or largest == before:
+            # A round that changes nothing has met values repeated so often that they fill the
+            # sketch's slack; few different ones are then left, and they are counted below.
             break
+        before = largest
         cells = candidates.groupBy(*tkeys).agg(
             F.count(F.lit(1)).alias("_m"), F.percentile_approx("_v", grid, accuracy).alias("_g")
         )
@@ -200,7 +202,7 @@ def _banded_percentiles(
             F.when(keep_all, F.lit(float("inf"))).otherwise(F.element_at("_g", i_hi + 1)).alias("_hi"),
         )
         window = window.checkpoint(eager=True)
-        placed = null_safe_join(candidates, bounded_broadcast(window, GROUPS_BROADCAST_BOUND), tkeys)
+        placed = null_safe_join(candidates, window, tkeys)
         advanced = placed.groupBy(*tkeys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_add"))
         targets = (
             null_safe_join(targets, advanced, tkeys, how="left")
@@ -214,13 +216,15 @@ def _banded_percentiles(
             .checkpoint(eager=True)
         )
 
-    # Finish: a set holding one value answers directly; otherwise number the few rows left.
+    # Finish: a set holding one value answers directly; otherwise count the few values left.
     stats = candidates.groupBy(*tkeys).agg(F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax"))
     uniform = stats.where(F.col("_vmin") == F.col("_vmax")).select(*tkeys, F.col("_vmin").alias("_value"))
     mixed = null_safe_join(candidates, stats.where(F.col("_vmin") < F.col("_vmax")).select(*tkeys), tkeys)
-    numbered = mixed.withColumn("_r", F.row_number().over(Window.partitionBy(*tkeys).orderBy("_v")) - 1)
-    located = null_safe_join(numbered, targets.select(*tkeys, "_below", "_rank"), tkeys)
-    sorted_hits = located.where(F.col("_below") + F.col("_r") == F.col("_rank")).select(
+    counted = mixed.groupBy(*tkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    upto = F.sum("_c").over(Window.partitionBy(*tkeys).orderBy("_v"))
+    located = null_safe_join(counted.withColumn("_upto", upto), targets.select(*tkeys, "_below", "_rank"), tkeys)
+    end = F.col("_below") + F.col("_upto")
+    sorted_hits = located.where((F.col("_rank") < end) & (F.col("_rank") >= end - F.col("_c"))).select(
         *tkeys, F.col("_v").alias("_value")
     )
     values = uniform.unionByName(sorted_hits)

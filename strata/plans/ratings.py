@@ -151,18 +151,47 @@ def movie_genres(movies: DataFrame) -> DataFrame:
 def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Votes, distinct movies, distinct raters and mean rating per genre.
 
-    The small movie side is exploded into distinct (movie, genre) pairs first, so each
-    rating is joined once per genre of its movie; unlisted movies count nowhere.
+    Votes, movies and means come from one total per movie, so a hot movie is a single row
+    when it meets its genres; only the raters need the ratings themselves, once per genre and
+    user. Unlisted movies count nowhere.
     """
     pairs = movies.select(
         "movie_id", F.explode(F.array_distinct(split_tokens("genres"))).alias("genre")
     )
-    rated = ratings.select("user_id", "movie_id", "rating").join(pairs, "movie_id")
-    return rated.groupBy("genre").agg(
-        F.count(F.lit(1)).cast("bigint").alias("votes"),
-        F.count_distinct("movie_id").cast("bigint").alias("movies"),
-        F.count_distinct("user_id").cast("bigint").alias("raters"),
-        F.avg(F.col("rating").cast("double")).alias("mean_rating"),
+    per_movie = ratings.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("_votes"), F.sum(F.col("rating").cast("double")).alias("_total")
+    )
+    totals = per_movie.join(pairs, "movie_id").groupBy("genre").agg(
+        F.sum("_votes").cast("bigint").alias("votes"),
+        F.count(F.lit(1)).cast("bigint").alias("movies"),
+        F.sum("_total").alias("_total"),
+    )
+    raters = (
+        ratings.select("user_id", "movie_id").join(pairs, "movie_id").select("genre", "user_id").distinct()
+        .groupBy("genre").agg(F.count("user_id").cast("bigint").alias("raters"))
+    )
+    return totals.join(raters, "genre").select(
+        "genre", "votes", "movies", "raters", (F.col("_total") / F.col("votes")).alias("mean_rating")
+    )
+
+
+def movie_rating_trend(ratings: DataFrame) -> DataFrame:
+    """Votes and mean rating per movie and UTC year of rating: how a film's reception evolves."""
+    return with_rating_year(ratings).groupBy("movie_id", "year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("votes"), F.avg(F.col("rating").cast("double")).alias("mean_rating")
+    )
+
+
+def rater_cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Of the users who began rating in a year, the share that rates in each later year."""
+    active = with_rating_year(ratings).select("user_id", "year").distinct()
+    began = active.groupBy("user_id").agg(F.min("year").alias("cohort"))
+    sizes = began.groupBy("cohort").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_users"))
+    by_year = active.join(began, "user_id").groupBy("cohort", (F.col("year") - F.col("cohort")).alias("years_since")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("active_users")
+    )
+    return by_year.join(sizes, "cohort").select(
+        "cohort", "years_since", "cohort_users", "active_users", (F.col("active_users") / F.col("cohort_users")).alias("retention")
     )
 
 
@@ -278,12 +307,10 @@ def export_gold(df: DataFrame, folder: str, name: str) -> DataFrame:
 def export_ranked_gold(df: DataFrame, order, columns, folder: str, name: str) -> DataFrame:
     """Export a gold table ranked 1..n in ``order`` as one Parquet and one CSV file.
 
-    A single output file is written by one task anyway; the rows reach it range-sorted by
-    parallel tasks, in order, so the writer numbers them as they pass and no separate
-    ranking job is needed.
+    Ranks are part of the rows before the single file is written, so they hold whatever
+    order the writer takes the rows in.
     """
-    ranked = df.orderBy(*order).coalesce(1).withColumn("rank", (F.monotonically_increasing_id() + 1).cast("int"))
-    return export_gold(ranked.select(*columns), folder, name)
+    return export_gold(rank_rows(df, order).select(*columns), folder, name)
 
 
 def run_top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,6 +342,14 @@ def run_genre_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return genre_popularity(*_silver(spark, tables_dir))
 
 
+def run_movie_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movie_rating_trend(clean_ratings(read_table(spark, tables_dir, "ratings")))
+
+
+def run_rater_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rater_cohort_retention(clean_ratings(read_table(spark, tables_dir, "ratings")))
+
+
 def run_user_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_rating_stats(clean_ratings(read_table(spark, tables_dir, "ratings")))
 
@@ -535,3 +570,18 @@ SELECT r.user_id, p.genre, count(*) AS ratings, count(*) / any_value(t.total) AS
 FROM clean_ratings r JOIN pairs p USING (movie_id) JOIN totals t USING (user_id)
 GROUP BY r.user_id, p.genre
 """
+
+MOVIE_RATING_TREND_SQL = f"""
+SELECT movie_id, CAST(year(make_timestamp(rated_at * 1000000)) AS INT) AS year,
+       count(*) AS votes, avg(CAST(rating AS DOUBLE)) AS mean_rating
+FROM ({CLEAN_RATINGS_SQL}) GROUP BY ALL
+"""
+
+RATER_COHORT_RETENTION_SQL = f"""
+WITH active AS (SELECT DISTINCT user_id, CAST(year(make_timestamp(rated_at * 1000000)) AS INT) AS y FROM ({CLEAN_RATINGS_SQL})),
+     began AS (SELECT user_id, min(y) AS cohort FROM active GROUP BY user_id),
+     sizes AS (SELECT cohort, count(*) AS cohort_users FROM began GROUP BY cohort)
+SELECT cohort, y - cohort AS years_since, any_value(cohort_users) AS cohort_users, count(*) AS active_users,
+       count(*) / any_value(cohort_users) AS retention
+FROM active JOIN began USING (user_id) JOIN sizes USING (cohort) GROUP BY cohort, years_since
+"""

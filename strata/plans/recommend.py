@@ -35,10 +35,19 @@ def train_als(ratings: DataFrame, rank: int = RANK, reg_param: float = REG_PARAM
     return als.fit(ratings.select("user_id", "movie_id", F.col("rating").cast("float").alias("rating")))
 
 
+def centred(ratings: DataFrame) -> tuple[DataFrame, float]:
+    """Ratings minus their mean, and the mean: factors then explain deviations alone, and a user
+    or movie with few ratings is predicted near the mean instead of near 0."""
+    mean = ratings.select(F.avg(F.col("rating").cast("double"))).first()[0] or 0.0
+    return ratings.withColumn("rating", F.col("rating") - mean), mean
+
+
 def recommend_unseen(model: ALSModel, ratings: DataFrame, k: int = TOP_K,
-                     margin: int = CANDIDATE_MARGIN) -> DataFrame:
+                     margin: int = CANDIDATE_MARGIN, mean: float = 0.0) -> DataFrame:
     """Top ``k`` unrated movies per user by predicted rating (ties by movie id).
 
+    ``mean`` is what was taken off the ratings that the model was trained on.
+
     A user who rated ``r`` movies needs at most ``k + r`` candidates to be left with ``k``
     unseen ones. Users are put in tiers by ``r`` rounded up to a power of two (at least
     ``margin``) and each tier asks for ``k + tier`` candidates, so the result is exact —
@@ -56,7 +65,7 @@ def recommend_unseen(model: ALSModel, ratings: DataFrame, k: int = TOP_K,
         part = model.recommendForUserSubset(users, k + int(t))
         candidates = part if candidates is None else candidates.unionByName(part)
     scored = candidates.select("user_id", F.inline("recommendations")).select(
-        "user_id", "movie_id", F.col("rating").alias("score")
+        "user_id", "movie_id", (F.col("rating") + mean).alias("score")
     )
     unseen = scored.join(ratings.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
     slot = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id")))
@@ -75,10 +84,10 @@ def holdout_rmse(ratings: DataFrame) -> DataFrame:
     """Train on ~80 % of the pairs; RMSE on the rest (pairs with an unseen user or movie
     dropped), next to the RMSE of always predicting the training mean."""
     train, test = holdout_split(ratings)
-    model = train_als(train)
+    deviations, train_mean = centred(train)
+    model = train_als(deviations)
     predicted = model.transform(test.select("user_id", "movie_id", "rating"))
-    train_mean = train.select(F.avg(F.col("rating").cast("double"))).scalar()
-    err = F.col("prediction").cast("double") - F.col("rating").cast("double")
+    err = F.col("prediction").cast("double") + train_mean - F.col("rating").cast("double")
     base = train_mean - F.col("rating").cast("double")
     return predicted.agg(
         F.count(F.lit(1)).cast("bigint").alias("test_rows"),
@@ -89,7 +98,8 @@ def holdout_rmse(ratings: DataFrame) -> DataFrame:
 
 def run_als_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = clean_ratings(read_table(spark, tables_dir, "ratings"))
-    return recommend_unseen(train_als(ratings), ratings)
+    deviations, mean = centred(ratings)
+    return recommend_unseen(train_als(deviations), ratings, mean=mean)
 
 
 def run_als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,11 @@ names of the rules they fail, and passing rows, with repeats removed, form silve
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.expressions import iso_weekday, ntz_micros, safe_ratio
-from strata.operators.joins import bounded_broadcast, hot_keys, salted_left_join
+from strata.functions.expressions import iso_weekday, micros_between, safe_ratio
+from strata.operators.joins import hot_keys, salted_left_join
 from strata.operators.quantiles import exact_percentiles
 from strata.operators.quality import fill_defaults, flag_failures, rule_failure_counts
 from strata.operators.ranking import top_n
@@ -24,7 +24,6 @@ PERIOD_END = "2025-07-01 00:00:00"
 MAX_DISTANCE_MILES = 500
 MAX_DURATION_MICROS = 24 * 3600 * 1_000_000
 CARD = 1
-ZONE_ROWS_BOUND = 10_000  # zone lookups are tiny; larger inputs fall back to a shuffle join
 
 # Defaults for optional trip columns that older or partial records leave NULL.
 TRIP_DEFAULTS = {
@@ -47,7 +46,7 @@ def trip_rules() -> dict[str, Column]:
     return {
         "pickup_in_period": (pickup >= _ts(PERIOD_START)) & (pickup < _ts(PERIOD_END)),
         "dropoff_after_pickup": dropoff > pickup,
-        "duration_within_day": F.timestamp_diff("MICROSECOND", pickup, dropoff) <= MAX_DURATION_MICROS,
+        "duration_within_day": micros_between(pickup, dropoff) <= MAX_DURATION_MICROS,
         "distance_in_range": (F.col("trip_distance") > 0) & (F.col("trip_distance") <= MAX_DISTANCE_MILES),
         "amounts_non_negative": (F.col("fare_amount") >= 0) & (F.col("total_amount") >= 0),
     }
@@ -92,7 +91,7 @@ def revenue_by_hour(trips: DataFrame) -> DataFrame:
 
 
 def _zones(zones: DataFrame) -> DataFrame:
-    return bounded_broadcast(zones.select("location_id", "borough", "zone"), ZONE_ROWS_BOUND)
+    return zones.select("location_id", "borough", "zone")
 
 
 def tip_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def tip_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def duration_by_weekday(trips: DataFrame) -> DataFrame:
     """Trips and mean duration in minutes per ISO weekday of pickup."""
-    seconds = (ntz_micros("tpep_dropoff_datetime") - ntz_micros("tpep_pickup_datetime")) / 1e6
+    seconds = micros_between("tpep_pickup_datetime", "tpep_dropoff_datetime") / 1e6
     return trips.groupBy(iso_weekday("tpep_pickup_datetime").alias("weekday")).agg(
         F.count(F.lit(1)).cast("bigint").alias("trips"), (F.avg(seconds) / 60.0).alias("mean_minutes")
     )
@@ -125,14 +124,14 @@ def top_routes(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
     pairs = trips.groupBy("pu_location_id", "do_location_id").agg(F.count(F.lit(1)).cast("bigint").alias("trips"))
     order = [F.col("trips").desc(), F.col("pu_location_id").asc(), F.col("do_location_id").asc()]
     top = top_n(pairs, order, n)
-    names = bounded_broadcast(zones.select("location_id", "zone"), ZONE_ROWS_BOUND)
+    names = zones.select("location_id", "zone")
     pu = names.withColumnsRenamed({"location_id": "pu_id", "zone": "pu_zone"})
     do = names.withColumnsRenamed({"location_id": "do_id", "zone": "do_zone"})
     named = top.join(pu, top.pu_location_id == pu.pu_id, "left").join(do, top.do_location_id == do.do_id, "left")
     return named.select("rank", "pu_location_id", "do_location_id", "pu_zone", "do_zone", "trips")
 
 
-def fare_anomalies(trips: DataFrame, k: float = 1.5, zones_bound: int = ZONE_ROWS_BOUND) -> DataFrame:
+def fare_anomalies(trips: DataFrame, k: float = 1.5) -> DataFrame:
     """Trips whose fare is not positive, or whose fare per mile lies outside the pickup
     zone's interquartile fences [q1 - k*IQR, q3 + k*IQR] (exact, interpolated quartiles
     over the zone's positive fares). One row per flagged trip with its reason.
@@ -148,7 +147,7 @@ def fare_anomalies(trips: DataFrame, k: float = 1.5, zones_bound: int = ZONE_ROW
         with_fpm.where(F.col("fare_amount") > 0), ["pu_location_id"], "fare_per_mile", {"q1": 0.25, "q3": 0.75},
         materialize=False,
     ).select("pu_location_id", "q1", "q3")
-    joined = with_fpm.join(bounded_broadcast(quartiles, zones_bound), "pu_location_id", "left")
+    joined = with_fpm.join(quartiles, "pu_location_id", "left")
     iqr = F.col("q3") - F.col("q1")
     reason = (
         F.when(F.col("fare_amount") <= 0, F.lit("non_positive_fare"))
@@ -230,7 +229,42 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_validate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rule_counts(read_table(spark, tables_dir, "trips"))
+    """Failed rows per rule; the failing rows themselves go to a quarantine table of the run."""
+    raw = read_table(spark, tables_dir, "trips")
+    write_parquet(quarantine(raw), run_folder(spark, "quarantine_trips"))
+    return rule_counts(raw)
+
+
+def run_trip_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the quarantine table and return it."""
+    path = run_folder(spark, "quarantine_trips")
+    write_parquet(quarantine(read_table(spark, tables_dir, "trips")), path)
+    return read_parquet(spark, path).select(
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "pu_location_id", "do_location_id", "payment_type",
+        "trip_distance", "fare_amount", "total_amount", "failed_rules",
+    )
+
+
+def trip_payment_mix(trips: DataFrame) -> DataFrame:
+    """Trips and revenue share per pickup month and payment type.
+
+    Disputed and no-charge trips often carry negative amounts, so that rule doesn't apply here;
+    all others do, and exact repeats count once.
+    """
+    rules = {name: rule for name, rule in trip_rules().items() if name != "amounts_non_negative"}
+    month = F.trunc(F.to_date("tpep_pickup_datetime"), "month").alias("month")
+    by_type = trips.where(all_rules_pass(rules)).distinct().groupBy(month, "payment_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+    whole = Window.partitionBy("month")
+    return by_type.select(
+        "month", "payment_type", "trips", (F.col("trips") / F.sum("trips").over(whole)).alias("trip_share"),
+        "revenue", safe_ratio("revenue", F.sum("revenue").over(whole)).alias("revenue_share"),
+    )
+
+
+def run_trip_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_payment_mix(read_table(spark, tables_dir, "trips"))
 
 
 def run_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,3 +427,15 @@ SELECT t.pu_location_id, z.zone, CAST(hour(t.tpep_pickup_datetime) AS INTEGER) A
 FROM clean_trips t LEFT JOIN taxi_zones z ON z.location_id = t.pu_location_id
 GROUP BY t.pu_location_id, z.zone, hour(t.tpep_pickup_datetime)
 """
+
+_PAYMENTS_PASS = " AND ".join(f"coalesce(({rule}), false)" for name, rule in _RULES_SQL.items() if name != "amounts_non_negative")
+
+TRIP_PAYMENT_MIX_SQL = f"""
+WITH by_type AS (
+  SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month, payment_type,
+         count(*) AS trips, sum(total_amount) AS revenue
+  FROM (SELECT DISTINCT * FROM trips WHERE {_PAYMENTS_PASS}) GROUP BY ALL)
+SELECT month, payment_type, trips, trips / sum(trips) OVER m AS trip_share, revenue,
+       CASE WHEN sum(revenue) OVER m > 0 THEN revenue / sum(revenue) OVER m END AS revenue_share
+FROM by_type WINDOW m AS (PARTITION BY month)
+"""

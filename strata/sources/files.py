@@ -79,12 +79,14 @@ def read_csv(
     keep_empty_strings: bool = True,
     recursive: bool = False,
     file_glob: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read delimited text under ``schema`` in permissive mode.
 
     A field that is empty, missing or unparseable becomes NULL on its own; the rest of
     the line is kept and no line is dropped. Gzipped files are decoded by extension (they
-    do not split, so each file is one task). ``encoding`` takes Java charset names such
+    do not split, so each file is one task). ``multi_line`` accepts line breaks inside quoted
+    values; plain files then don't split either. ``encoding`` takes Java charset names such
     as ``ISO-8859-1``.
     """
     reader = (
@@ -95,7 +97,7 @@ def read_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
-        .option("multiLine", "false")
+        .option("multiLine", multi_line)
         .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
     )
@@ -138,8 +140,12 @@ def write_parquet(
 
     ``single_file`` writes one part file, for small gold results only: the upstream work
     stays parallel up to its last shuffle and only the final write runs in one task.
+    With ``partition_by``, rows are first brought together by those columns, so that each
+    folder gets one file, or several where adaptive execution splits a large one.
     """
     out = df.coalesce(1) if single_file else df
+    if partition_by and not single_file:
+        out = out.hint("rebalance", *partition_by)
     writer = out.write.mode("overwrite")
     if compression:
         writer = writer.option("compression", compression)

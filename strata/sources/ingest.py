@@ -35,7 +35,7 @@ def read_ratings_csv(spark: SparkSession, path: PathLike) -> DataFrame:
 
 def read_movies_csv(spark: SparkSession, path: PathLike) -> DataFrame:
     """Movies CSV with every text value intact (quotes, commas, spaces, empty strings)."""
-    return read_csv(spark, path, schemas.MOVIES)
+    return read_csv(spark, path, schemas.MOVIES, multi_line=True)
 
 
 def read_accident_csv(spark: SparkSession, path: PathLike, table: str) -> DataFrame:
@@ -52,7 +52,7 @@ def with_coordinates(chars: DataFrame) -> DataFrame:
 
 def read_property_sales_csv(spark: SparkSession, folder: PathLike) -> DataFrame:
     """Every gzipped sale file under ``folder`` (one per department), codes kept as text."""
-    return read_csv(spark, folder, schemas.PROPERTY_SALES, recursive=True, file_glob="*.csv.gz")
+    return read_csv(spark, folder, schemas.PROPERTY_SALES, recursive=True, file_glob="*.csv.gz", multi_line=True)
 
 
 def read_station_status_json(spark: SparkSession, folder: PathLike) -> DataFrame:
@@ -62,9 +62,16 @@ def read_station_status_json(spark: SparkSession, folder: PathLike) -> DataFrame
 
 def read_monthly_trips(spark: SparkSession, paths: PathLike) -> DataFrame:
     """Monthly trip files as one table, the union of their columns; a column missing from
-    a file is NULL for its rows. Columns come out in the declared order and types."""
+    a file is NULL for its rows. Columns come out in the declared order and types.
+
+    The publisher's names for the zones are mapped to ours. Only ``cbd_congestion_fee``, which
+    began in 2025, may be missing from all files; any other missing column is an error."""
     merged = read_parquet(spark, paths, merge_schema=True, recursive=True)
-    present = set(merged.columns)
+    merged = merged.withColumnsRenamed({"PULocationID": "pu_location_id", "DOLocationID": "do_location_id"})
+    present = {name.lower() for name in merged.columns}
+    missing = [f.name for f in schemas.TRIPS.fields if f.name not in present and f.name != "cbd_congestion_fee"]
+    if missing:
+        raise ValueError(f"trip files lack the columns {', '.join(missing)}")
     return merged.select(
         *[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)

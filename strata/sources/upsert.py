@@ -30,9 +30,12 @@ def create_partitioned_table(df: DataFrame, table: str, partition_by: str) -> Da
 
 
 def _partition_literal(value) -> str:
-    if isinstance(value, str):
-        return "'" + value.replace("'", "''") + "'"
-    return str(value)
+    """A partition value as SQL: numbers as they are, NULL, and any other value quoted."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, (int, float)) and not isinstance(value, bool):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _overwrite_partitions(staged: DataFrame, table: str) -> None:
@@ -73,7 +76,8 @@ def upsert(
     touched = [r[0] for r in batch.select(partition_by).union(previous_home).distinct().collect()]
     if not touched:
         return current
-    affected = current.where(F.col(partition_by).isin(touched))
+    home = F.col(partition_by)
+    affected = current.where(home.isin([v for v in touched if v is not None]) | (home.isNull() & F.lit(None in touched)))
     merged = latest_per_key(affected.unionByName(batch), list(keys), list(version)).select(*columns)
 
     staging = run_folder(spark, f"{table}-staging")

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.expressions import epoch_seconds_to_instant
-from strata.operators.joins import bounded_broadcast
-from strata.plans.stations import STATION_ROWS_BOUND, flatten_station_status
+from strata.plans.stations import flatten_station_status
 from strata.sources import schemas
 from strata.streaming.control import run_to_end
 from strata.streaming.sinks import latest_versions, versioned_batches
@@ -57,7 +56,7 @@ def status_file_stream(spark: SparkSession, source: str, files_per_batch: int =
 
 
 def enriched_reports(polls: DataFrame, info: DataFrame) -> DataFrame:
-    stations = bounded_broadcast(info.select("station_id", "name", "capacity"), STATION_ROWS_BOUND)
+    stations = info.select("station_id", "name", "capacity")
     return flatten_station_status(polls).join(stations, "station_id", "left").select(*ENRICHED_COLUMNS)
 
 
