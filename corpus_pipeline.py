@@ -20,7 +20,7 @@ from strata.llm.toxicity import fit_toxicity, score_toxicity
 from strata.workspace import run_folder
 
 #: Parts of good and poor text in the mix.
-QUALITY_SHARES = [0.88, 0.12]
+QUALITY_SHARES = [0.85, 0.15]
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from strata.llm.vocabulary import WordMemory
 from strata.workspace import run_folder
 
 #: Texts that are encoded together.
-TEXTS_AT_A_TIME = 1_000
+TEXTS_AT_A_TIME = 500
 
 
 @lru_cache(maxsize=1)
