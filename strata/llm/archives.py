@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.tables import stored
 from strata.workspace import run_folder
 
 END = "\r\n\r\n"
@@ -52,7 +53,8 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000, record
         .agg(F.max("page_id").alias("holder"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    pages = pages.join(holders, "digest", "left")
+    # Written first, so that its size is known: a short list spares the payloads a shuffle.
+    pages = pages.join(stored(holders, "repeated-payloads"), "digest", "left")
     again = F.coalesce(F.col("holder") != F.col("page_id"), F.lit(False))
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size").cast("string"), F.lit(END)
