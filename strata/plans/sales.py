@@ -109,6 +109,23 @@ def price_by_locality(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_by_dwelling_size(lines: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Sales and exact median price, area and price per m² by dwelling type and rooms, for
+    priced sales of exactly one dwelling."""
+    dwellings = lines.distinct().where(F.col("type_local").isin(*DWELLING_TYPES)).select(
+        "id_mutation", "type_local", F.col("nombre_pieces_principales").alias("rooms")
+    )
+    prices = price_per_area(mutations.where("dwellings = 1"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    sales = prices.join(dwellings, "id_mutation").checkpoint(eager=True)
+    keys = ["type_local", "rooms"]
+    out = sales.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("sales"))
+    for name, value in (("median_price", "valeur_fonciere"), ("median_area", "built_area"), ("median_price_m2", "price_per_m2")):
+        medians = exact_percentiles(sales, keys, value, {name: 0.5}, materialize=False).drop("n")
+        out = null_safe_join(out, medians, keys)
+    return out
+
+
 def price_trend(prices: DataFrame) -> DataFrame:
     """Median price per m² per department and year, with the change from the same
     department's previous calendar year (NULL when that year has no sales)."""
@@ -155,6 +172,11 @@ def run_price_by_locality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_by_locality(_prices(spark, tables_dir))
 
 
+def run_price_by_dwelling_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = cast_property_sales(read_table(spark, tables_dir, "property_sales"))
+    return price_by_dwelling_size(lines, sales_per_mutation(lines))
+
+
 def run_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_trend(_prices(spark, tables_dir))
 
@@ -246,3 +268,13 @@ SALES_BY_DEPARTMENT_PARTITIONED_SQL = f"""
 SELECT id_mutation, sale_date, valeur_fonciere, code_commune, code_departement, type_local, surface_reelle_bati
 FROM ({CAST_PROPERTY_SALES_SQL})
 """
+
+PRICE_BY_DWELLING_SIZE_SQL = f"""
+WITH p AS ({PRICE_PER_AREA_SQL}), m AS ({SALES_PER_MUTATION_SQL}),
+l AS (SELECT id_mutation, type_local, nombre_pieces_principales AS rooms
+      FROM (SELECT DISTINCT * FROM property_sales) WHERE type_local IN ('Maison', 'Appartement'))
+SELECT l.type_local, l.rooms, count(*) AS sales, median(p.valeur_fonciere) AS median_price,
+       median(p.built_area) AS median_area, median(p.price_per_m2) AS median_price_m2
+FROM p JOIN m ON m.id_mutation = p.id_mutation AND m.dwellings = 1 JOIN l ON l.id_mutation = p.id_mutation
+GROUP BY 1, 2
+"""

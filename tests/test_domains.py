@@ -50,6 +50,12 @@ CASES = [
     (D.run_drive_failure_rates, D.DRIVE_FAILURE_RATES_SQL),
     (D.run_drive_monthly_health, D.DRIVE_MONTHLY_HEALTH_SQL),
     (D.run_drive_failure_by_age, D.DRIVE_FAILURE_BY_AGE_SQL),
+    (D.run_drive_fleet_daily, D.DRIVE_FLEET_DAILY_SQL),
+    (D.run_drive_warning_signs, D.DRIVE_WARNING_SIGNS_SQL),
+    (A.run_collision_matrix, A.COLLISION_MATRIX_SQL),
+    (A.run_dangerous_roads, A.DANGEROUS_ROADS_SQL),
+    (S.run_price_by_dwelling_size, S.PRICE_BY_DWELLING_SIZE_SQL),
+    (ST.run_station_empty_spells, ST.STATION_EMPTY_SPELLS_SQL),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[1]}.{c[0].__name__}" for c in CASES]
 
