@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from strata.operators.layout import materialized
 from strata.plans import accidents as A
+from strata.plans import drives as D
 from strata.plans import ratings as R
 from strata.plans import sales as S
 from strata.plans import trips as TR
@@ -156,11 +157,11 @@ def sales_job(spark: SparkSession, sales_folder: str, out: str) -> DataFrame:
 # --------------------------------------------------------------------------- taxi trips
 
 
-def trips_job(spark: SparkSession, monthly_folder: str, zones_path: str, out: str) -> DataFrame:
+def trips_job(spark: SparkSession, monthly_folder: str, zones: DataFrame, out: str) -> DataFrame:
     """Monthly trip files to quarantine plus silver (partitioned by pickup year and month),
-    then the hourly revenue, zone tip, weekday duration and busiest-route gold tables."""
+    then the hourly revenue, zone tip, weekday duration and busiest-route gold tables.
+    ``zones`` is the zone lookup, from ``read_taxi_zones_csv`` or a table."""
     raw = ingest.read_monthly_trips(spark, monthly_folder)
-    zones = read_parquet(spark, zones_path)
     write_parquet(TR.quarantine(raw), f"{out}/quarantine/trips")
     TR.write_silver_trips(TR.clean_trips(raw), f"{out}/silver/trips")
     quarantined = read_parquet(spark, f"{out}/quarantine/trips")
@@ -172,3 +173,20 @@ def trips_job(spark: SparkSession, monthly_folder: str, zones_path: str, out: st
         "gold_top_routes": _write_small(TR.top_routes(silver, zones), out, "top_routes"),
     }
     return _counted(spark, {"silver_trips": silver, "quarantine_trips": quarantined, **gold})
+
+
+# --------------------------------------------------------------------------- disk drives
+
+
+def drives_job(spark: SparkSession, reports_folder: str, out: str) -> DataFrame:
+    """Daily CSV reports to one silver row per drive and day (partitioned by month), then
+    failure rates, the fleet per day and how well reallocated sectors foretell failures."""
+    days = D.drive_days(ingest.read_drive_csv(spark, reports_folder))
+    write_parquet(days.withColumn("month", F.date_format("date", "yyyy-MM")), f"{out}/silver/drive_days", partition_by=["month"])
+    silver = read_parquet(spark, f"{out}/silver/drive_days").drop("month")
+    gold = {
+        "gold_failure_rates": _write_small(D.drive_failure_rates(silver), out, "failure_rates"),
+        "gold_fleet_daily": _write_small(D.fleet_daily(silver), out, "fleet_daily"),
+        "gold_warning_signs": _write_small(D.warning_signs(silver), out, "warning_signs"),
+    }
+    return _counted(spark, {"silver_drive_days": silver, **gold})

@@ -131,6 +131,18 @@ def top_routes(trips: DataFrame, zones: DataFrame, n: int = 10) -> DataFrame:
     return named.select("rank", "pu_location_id", "do_location_id", "pu_zone", "do_zone", "trips")
 
 
+def named_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Every trip with the borough and zone of its pickup (``pu_``) and drop-off (``do_``);
+    they are NULL where the zone isn't listed."""
+    for end in ("pu", "do"):
+        place = zones.select(
+            F.col("location_id").cast("int").alias(f"{end}_location_id"),
+            F.col("borough").alias(f"{end}_borough"), F.col("zone").alias(f"{end}_zone"),
+        )
+        trips = trips.join(place, f"{end}_location_id", "left")
+    return trips
+
+
 def fare_anomalies(trips: DataFrame, k: float = 1.5) -> DataFrame:
     """Trips whose fare is not positive, or whose fare per mile lies outside the pickup
     zone's interquartile fences [q1 - k*IQR, q3 + k*IQR] (exact, interpolated quartiles

@@ -5,6 +5,9 @@
   decimal-comma coordinates;
 * property sales: one gzipped headed CSV per department;
 * station status: one nested JSON document per poll, possibly indented;
+* station reference feed: one nested JSON document;
+* disk drives: one headed CSV file per day;
+* taxi zones: one headed CSV file;
 * taxi trips: monthly Parquet files whose later months gained a column.
 """
 
@@ -60,6 +63,22 @@ def read_station_status_json(spark: SparkSession, folder: PathLike) -> DataFrame
     return read_json_documents(spark, folder, schemas.STATION_STATUS, multi_line=True, recursive=True)
 
 
+def read_station_information_json(spark: SparkSession, path: PathLike) -> DataFrame:
+    """The station reference feed, one JSON document: one row per station."""
+    feed = read_json_documents(spark, path, schemas.STATION_INFORMATION_FEED, multi_line=True)
+    return feed.select(F.inline("data.stations"))
+
+
+def read_drive_csv(spark: SparkSession, folder: PathLike) -> DataFrame:
+    """Every daily drive report under ``folder`` as one table."""
+    return read_csv(spark, folder, schemas.DRIVE_STATS, recursive=True, file_glob="*.csv*")
+
+
+def read_taxi_zones_csv(spark: SparkSession, path: PathLike) -> DataFrame:
+    """The zone lookup as published; "N/A" stays text, an empty field is NULL."""
+    return read_csv(spark, path, schemas.TAXI_ZONES)
+
+
 def read_monthly_trips(spark: SparkSession, paths: PathLike) -> DataFrame:
     """Monthly trip files as one table, the union of their columns; a column missing from
     a file is NULL for its rows. Columns come out in the declared order and types.

@@ -169,3 +169,45 @@ STATION_STATUS = T.StructType(
         ),
     ]
 )
+
+STATION_INFORMATION = T.StructType(
+    [
+        T.StructField("station_id", T.LongType()),
+        T.StructField("station_code", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("lat", T.DoubleType()),
+        T.StructField("lon", T.DoubleType()),
+        T.StructField("capacity", T.IntegerType()),
+        T.StructField("rental_methods", T.ArrayType(T.StringType())),
+    ]
+)
+
+STATION_INFORMATION_FEED = T.StructType(
+    [
+        T.StructField("last_updated", T.LongType()),
+        T.StructField("ttl", T.IntegerType()),
+        T.StructField("data", T.StructType([T.StructField("stations", T.ArrayType(STATION_INFORMATION))])),
+    ]
+)
+
+TAXI_ZONES = T.StructType(
+    [
+        T.StructField("location_id", T.LongType()),
+        T.StructField("borough", T.StringType()),
+        T.StructField("zone", T.StringType()),
+        T.StructField("service_zone", T.StringType()),
+    ]
+)
+
+DRIVE_STATS = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("serial_number", T.StringType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("capacity_bytes", T.LongType()),
+        T.StructField("failure", T.IntegerType()),
+        T.StructField("smart_5_raw", T.LongType()),
+        T.StructField("smart_9_raw", T.LongType()),
+        T.StructField("smart_194_raw", T.LongType()),
+    ]
+)

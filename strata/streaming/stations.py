@@ -60,9 +60,11 @@ def enriched_reports(polls: DataFrame, info: DataFrame) -> DataFrame:
     return flatten_station_status(polls).join(stations, "station_id", "left").select(*ENRICHED_COLUMNS)
 
 
-def run_enrich_stream(spark: SparkSession, source: str, info: DataFrame, checkpoint: str, output: str) -> None:
+def run_enrich_stream(
+    spark: SparkSession, source: str, info: DataFrame, checkpoint: str, output: str, files_per_batch: int = 1
+) -> None:
     """Append every flattened, enriched report of the available polls to ``output``."""
-    stream = enriched_reports(status_file_stream(spark, source), info)
+    stream = enriched_reports(status_file_stream(spark, source, files_per_batch), info)
     run_to_end(stream, stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 
@@ -86,8 +88,10 @@ def hourly_bikes(polls: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     return windows.select("window_start", "station_id", "reports", "mean_bikes")
 
 
-def run_hourly_bikes_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> None:
-    stream = hourly_bikes(status_file_stream(spark, source))
+def run_hourly_bikes_stream(
+    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1
+) -> None:
+    stream = hourly_bikes(status_file_stream(spark, source, files_per_batch))
     run_to_end(stream, stream.writeStream.outputMode("update").foreachBatch(versioned_batches(output)), checkpoint)
 
 
@@ -106,8 +110,10 @@ def deduplicated_reports(polls: DataFrame, watermark: str = DEDUP_WATERMARK) ->
     )
 
 
-def run_dedup_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> None:
-    stream = deduplicated_reports(status_file_stream(spark, source))
+def run_dedup_stream(
+    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1
+) -> None:
+    stream = deduplicated_reports(status_file_stream(spark, source, files_per_batch))
     run_to_end(stream, stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 

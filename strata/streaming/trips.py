@@ -54,9 +54,11 @@ def hourly_counts(trips: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     return windows.select("window_start", "window_end", "trips", "revenue")
 
 
-def run_hourly_trip_stream(spark: SparkSession, source: str, checkpoint: str, output: str) -> None:
-    """Process every trip file available under ``source`` and stop (one file per batch)."""
-    counts = hourly_counts(trip_file_stream(spark, source))
+def run_hourly_trip_stream(
+    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1
+) -> None:
+    """Process every trip file available under ``source`` and stop."""
+    counts = hourly_counts(trip_file_stream(spark, source, files_per_batch))
     run_to_end(counts, counts.writeStream.outputMode("update").foreachBatch(versioned_batches(output)), checkpoint)
 
 

@@ -156,3 +156,40 @@ def test_approx_median_price_within_rank_error(spark, tables):
         n = len(values)
         assert est[dep].sales == n
         assert _rank_error_ok(values, est[dep].median_estimate, 0.5 * n, max(1, 0.01 * n))
+
+
+def test_fleet_and_warnings_by_hand(spark):
+    # a reports on days 1 and 3 and fails on day 3 after a warning; b stops on day 2; c goes on.
+    rows = [("2024-01-01", "a", 5, 0, 0), ("2024-01-03", "a", 5, 1, 9), ("2024-01-01", "b", -1, 0, 4),
+            ("2024-01-02", "b", -1, 0, 4), ("2024-01-02", "c", 7, 0, None), ("2024-01-04", "c", 7, 0, 8),
+            ("2024-01-02", "a", 5, 0, 2), ("2024-01-02", "a", 5, 0, 2)]
+    days = D.drive_days(
+        spark.createDataFrame(rows, "date string, serial_number string, capacity_bytes long, failure int, smart_5_raw long")
+        .withColumns({"date": F.to_date("date"), "model": F.lit("m")})
+    )
+    fleet = D.fleet_daily(days).orderBy("date").collect()
+    assert [tuple(r)[1:] for r in fleet] == [(2, 2, 0, 0, 5), (3, 1, 0, 1, 12), (1, 0, 1, 0, 5), (1, 0, 0, 0, 7)]
+    # a and b were warned before their end; c only on its last day.
+    assert [tuple(r) for r in D.warning_signs(days).collect()] == [("m", 3, 1, 2, 1, 0.5, 1.0)]
+
+
+def test_empty_spells_by_hand(spark):
+    reports = spark.createDataFrame(
+        [(1, 60, 0), (1, 120, 0), (1, 300, 2), (1, 360, 0), (2, 60, 3)], "station_id long, last_reported long, num_bikes_available int"
+    )
+    info = spark.createDataFrame([(2, "x")], "station_id long, name string")
+    got = ST.empty_spells(reports, info).orderBy("started_at").collect()
+    assert [(r.station_id, r.name, r.started_at.minute, r.reports, r.minutes) for r in got] == [(1, None, 1, 2, 4.0), (1, None, 6, 1, None)]
+
+
+def test_collisions_by_hand(spark):
+    vehicles = spark.createDataFrame(
+        [(1, "a", 7), (1, "b", 7), (2, "c", 7), (2, "d", 2), (3, "e", 7), (4, "f", 1), (4, "g", 1), (4, "h", 1)],
+        "num_acc long, id_vehicule string, catv int",
+    )
+    persons = spark.createDataFrame(
+        [(1, "a", 1, 2), (1, "b", 1, 1), (2, "c", 3, 2), (2, "d", 1, 3), (3, "e", 1, 2)],
+        "num_acc long, id_vehicule string, catu int, grav int",
+    )
+    got = {tuple(r) for r in A.collision_matrix(vehicles, persons).collect()}
+    assert got == {(7, 7, 1, 2, 1, 0.5), (7, 2, 1, 0, 0, None), (2, 7, 1, 1, 1, 1.0)}
