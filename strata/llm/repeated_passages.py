@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.automaton import SuffixAutomaton
-from strata.llm.tables import map_batches, stored, type_of
+from strata.llm.tables import map_batches, type_of
 from strata.llm.words import Words, run_hashes, text_blocks
 
 #: Words of the runs that anchors are chosen from.
@@ -129,7 +129,10 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _earliest(contents: DataFrame, window: int) -> DataFrame:
-    """For each distinct stretch: the earliest document of each of its windows."""
+    """For each distinct stretch: the earliest document of each of its windows.
+
+    All stretches of an anchor must lie in one partition.
+    """
     kind = type_of(contents, "first")
 
     def resolve(shard: list[tuple]):
@@ -155,7 +158,6 @@ def _earliest(contents: DataFrame, window: int) -> DataFrame:
 
     return (
         contents.select("anchor", "content", "first", "words")
-        .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(step, f"anchor bigint, content bigint, earliest array<{kind}>")
     )
@@ -172,9 +174,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     with equal ``doc_id`` lose nothing to each other.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    pieces = stored(_pieces(docs.where("doc_id is not null"), window), "passages")
-    contents = pieces.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.first("words").alias("words"))
-    found = pieces.drop("words").join(_earliest(contents, window), ["anchor", "content"])
+    # Both uses compute the pieces anew, which costs less than keeping all their words on disk.
+    pieces = _pieces(docs.where("doc_id is not null"), window)
+    # A hot anchor's windows are their own anchors: copies are combined before they are sent on.
+    # The other anchors are rare enough to be sent as they are, once.
+    alone = F.col("anchor") == F.col("content")
+    first = F.min("first").alias("first"), F.first("words").alias("words")
+    rows = pieces.select("anchor", "content", F.col("doc_id").alias("first"), "words")
+    combined = rows.where(alone).groupBy("anchor", "content").agg(*first)
+    contents = rows.where(~alone).union(combined).repartition("anchor").groupBy("anchor", "content").agg(*first)
+    # Equal contents have equal anchors.
+    found = pieces.drop("words", "anchor").join(_earliest(contents, window).drop("anchor"), "content")
     hits = found.select(
         "doc_id",
         "text_key",
