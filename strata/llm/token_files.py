@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -12,25 +14,52 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.tables import map_batches, type_of
+from strata.llm.tables import map_batches, stored, type_of
 from strata.llm.vocabulary import WordMemory
 from strata.workspace import run_folder
 
 #: Texts that are encoded together.
 TEXTS_AT_A_TIME = 500
+#: Letters of western European languages, then any ASCII punctuation but the apostrophe, which
+#: contractions have.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 @lru_cache(maxsize=1)
 def _memory(path: str) -> WordMemory:
-    """Ids of each word as 32-bit integers in bytes, from the tokenizer file at ``path``."""
+    """Ids of each word as 32-bit integers in bytes, from the tokenizer file at ``path``.
+
+    Where the tokenizer lower-cases and takes punctuation off words, plain words go straight to
+    its model, letters and punctuation apart, which is several times faster than encoding them as texts.
+    """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
+    model, normal, split = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def taken_apart(text: str) -> list[str]:
+        return [piece for piece, _ in split.pre_tokenize_str(normal.normalize_str(text))]
+
+    apart = bool(normal and split) and taken_apart("Word.,") == ["word", ".,"]
+    # The model may know letters beyond ASCII by other signs, one for each of their bytes.
+    signs = {ord(x): "".join(taken_apart(x)) for x in map(chr, range(0xC0, 0x100)) if x.isalpha()} if apart else {}
+
+    def packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def tokens(piece: str) -> bytes:
+        known = piece.lower() if piece.isascii() else piece.lower().translate(signs)
+        return packed([token.id for token in model.tokenize(known)])
+
+    pieces = WordMemory(lambda new: map(tokens, new))
 
     def compute(words: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        plain = [PLAIN_WORD.fullmatch(word) if apart else None for word in words]
+        pieces.learn([x.groups() for x in plain if x])
+        others = [word for word, x in zip(words, plain, strict=True) if not x]
+        encoded = iter(tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [pieces[x[1]] + pieces[x[2]] if x else packed(next(encoded).ids) for x in plain]
 
     return WordMemory(compute)
 
@@ -112,9 +141,9 @@ def read_token_index(spark: SparkSession, path: str) -> DataFrame:
             "ids_crc32": [zlib.crc32(ids[4 * a : 4 * b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
         }
 
-    rows = map_batches(
-        files, step, f"doc_id {type_of(files, 'doc_id')}, file string, place bigint, n_tokens bigint, ids_crc32 bigint"
-    )
+    schema = f"doc_id {type_of(files, 'doc_id')}, file string, place bigint, n_tokens bigint, ids_crc32 bigint"
+    # Stored, since both the totals and the result need these rows, and the ids are large.
+    rows = stored(map_batches(files, step, schema), "token-index")
     # One row per file, so that their running total is a small window.
     totals = rows.groupBy("file").agg(F.min("doc_id").alias("first"), F.sum("n_tokens").alias("total"))
     before = Window.orderBy(F.col("first").asc_nulls_first(), "file").rowsBetween(Window.unboundedPreceding, -1)

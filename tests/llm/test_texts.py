@@ -157,3 +157,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts, tmp_path,
     assert sorted(map(tuple, read_token_index(spark, f"{tmp_path}/t").collect())) == expected
     plan = spark.read.parquet(f"{tmp_path}/t").where("doc_id = 9").select("words")._jdf.queryExecution().executedPlan().toString()
     assert "tokens" not in plan.split("ReadSchema")[1]
+
+
+def test_each_word_has_the_ids_that_the_tokenizer_gives_it():
+    from tokenizers import Tokenizer
+
+    from strata.llm.token_files import _memory
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    letters = [chr(code) for code in range(0xC0, 0x100)]
+    words = [x + y for x in letters for y in ("", "x", "É.")]
+    words += ["", "Don't", "it's!", "a_b", "ab_", "A<|endoftext|>", "x%%%", "é'", "µa", "ªb", "e\u0301t", "x" * 5000]
+    memory, tokenizer = _memory(path), Tokenizer.from_file(path)
+    memory.learn([words])
+    for word in words:
+        assert list(memoryview(memory[word]).cast("I")) == tokenizer.encode(word, add_special_tokens=False).ids, word
