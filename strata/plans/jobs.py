@@ -10,17 +10,20 @@ same input gives the same tables and counts. Missing input fails with
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.expressions import epoch_seconds_to_ntz
 from strata.operators.layout import materialized
 from strata.plans import accidents as A
 from strata.plans import drives as D
 from strata.plans import ratings as R
 from strata.plans import sales as S
+from strata.plans import stations as ST
 from strata.plans import trips as TR
 from strata.sources import ingest, schemas
 from strata.sources.files import read_parquet, write_parquet
@@ -175,6 +178,56 @@ def trips_job(spark: SparkSession, monthly_folder: str, zones: DataFrame, out: s
     return _counted(spark, {"silver_trips": silver, "quarantine_trips": quarantined, **gold})
 
 
+def load_trip_month(spark: SparkSession, delivery: str, silver: str, month: date) -> None:
+    """Replace one month of silver trips by the clean trips of its file.
+
+    Only the month's own folder is written, so loading a file again changes nothing, and a
+    corrected file without trips empties its month.
+    """
+    trips = TR.clean_trips(ingest.read_monthly_trips(spark, delivery))
+    write_parquet(trips, f"{silver}/year={month.year}/month={month.month}")
+
+
+def trip_deliveries_job(spark: SparkSession, deliveries: Iterable[tuple[date, str]], silver: str) -> DataFrame:
+    """Load monthly trip files in order of arrival, corrections included; returns the load log:
+    silver rows of the month and of the whole table after each load."""
+    log = []
+    for load, (month, path) in enumerate(deliveries, 1):
+        load_trip_month(spark, path, silver, month)
+        own = (F.col("year") == month.year) & (F.col("month") == month.month)
+        counts = read_parquet(spark, silver).groupBy(own.alias("own")).count().collect()
+        rows = {r["own"]: r["count"] for r in counts}
+        log.append((load, month, rows.get(True, 0), sum(rows.values())))
+    return spark.createDataFrame(log, "load int, month date, month_rows bigint, total_rows bigint")
+
+
+# --------------------------------------------------------------------------- bike stations
+
+
+def stations_job(spark: SparkSession, status_folder: str, information: str, out: str) -> DataFrame:
+    """Both station feeds to silver stations, silver reports (partitioned by report date) and
+    quarantined reports, then availability, turnover and empty spells."""
+    write_parquet(ingest.read_station_information_json(spark, information), f"{out}/silver/stations")
+    stations = read_parquet(spark, f"{out}/silver/stations")
+    with materialized(ST.flatten_station_status(ingest.read_station_status_json(spark, status_folder))) as flat:
+        day = epoch_seconds_to_ntz("last_reported").cast("date")
+        write_parquet(ST.usable_reports(flat).withColumn("report_date", day), f"{out}/silver/reports", partition_by=["report_date"])
+        write_parquet(ST.unusable_reports(flat), f"{out}/quarantine/reports")
+        availability = _write_small(ST.station_availability(flat, stations), out, "availability")
+    reports = read_parquet(spark, f"{out}/silver/reports").drop("report_date")
+    return _counted(
+        spark,
+        {
+            "silver_stations": stations,
+            "silver_reports": reports,
+            "quarantine_reports": read_parquet(spark, f"{out}/quarantine/reports"),
+            "gold_availability": availability,
+            "gold_turnover": _write_large(ST.turnover(reports), out, "turnover"),
+            "gold_empty_spells": _write_large(ST.empty_spells(reports, stations), out, "empty_spells"),
+        },
+    )
+
+
 # --------------------------------------------------------------------------- disk drives
 
 

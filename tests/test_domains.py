@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import accidents as A
 from strata.plans import drives as D
+from strata.plans import durations
+from strata.plans import integrity as I
 from strata.plans import sales as S
 from strata.plans import stations as ST
 from strata.plans import trips as T
@@ -56,6 +58,9 @@ CASES = [
     (A.run_dangerous_roads, A.DANGEROUS_ROADS_SQL),
     (S.run_price_by_dwelling_size, S.PRICE_BY_DWELLING_SIZE_SQL),
     (ST.run_station_empty_spells, ST.STATION_EMPTY_SPELLS_SQL),
+    (ST.run_station_turnover, ST.STATION_TURNOVER_SQL),
+    (ST.run_station_alternatives, ST.STATION_ALTERNATIVES_SQL),
+    (I.run_reference_integrity_report, I.REFERENCE_INTEGRITY_REPORT_SQL),
 ]
 IDS = [f"{c[0].__module__.rsplit('.', 1)[1]}.{c[0].__name__}" for c in CASES]
 
@@ -193,3 +198,20 @@ def test_collisions_by_hand(spark):
     )
     got = {tuple(r) for r in A.collision_matrix(vehicles, persons).collect()}
     assert got == {(7, 7, 1, 2, 1, 0.5), (7, 2, 1, 0, 0, None), (2, 7, 1, 1, 1, 1.0)}
+
+
+def test_turnover_adds_up_to_the_change_in_bikes(spark):
+    day = 86_400
+    reports = spark.createDataFrame(
+        [(1, 100, 5), (1, 200, 2), (1, day + 1, 9), (1, day + 2, 9), (2, 50, 3)],
+        "station_id bigint, last_reported bigint, num_bikes_available int",
+    )
+    got = [tuple(r)[2:] for r in ST.turnover(reports).orderBy("day").collect()]
+    assert got == [(1, 0, 3), (2, 7, 0)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_predicted_durations_beat_the_mean(spark, scale):
+    row = durations.run_trip_duration_model(spark, f"{os.environ['TEST_DATA_DIR']}/{scale}").first()
+    assert row.train_rows > row.test_rows > 0
+    assert row.rmse < row.baseline_rmse
