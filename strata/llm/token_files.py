@@ -52,7 +52,8 @@ def _memory(path: str) -> WordMemory:
         known = piece.lower() if piece.isascii() else piece.lower().translate(signs)
         return packed([token.id for token in model.tokenize(known)])
 
-    pieces = WordMemory(lambda new: map(tokens, new))
+    # Few, since the words made of them are remembered too.
+    pieces = WordMemory(lambda new: map(tokens, new), limit=60_000)
 
     def compute(words: list[str]) -> list[bytes]:
         plain = [PLAIN_WORD.fullmatch(word) if apart else None for word in words]
