@@ -187,7 +187,7 @@ def quality_domains(labels: DataFrame) -> DataFrame:
 
 
 def run_quality_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mix all documents to 85 % good and 15 % poor text, repeating good text rather than losing any tokens of either."""
+    """Mix all documents to 88 % good and 12 % poor text, repeating text rather than losing tokens of either."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = quality_domains(spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return mix_documents(docs, labels, [0.85, 0.15])
+    return mix_documents(docs, labels, [0.88, 0.12])

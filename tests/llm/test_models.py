@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_items, find_leaks
-from strata.llm.mixing import domain_posteriors, fit_domains, fit_rates, mix_documents
+from strata.llm.mixing import domain_posteriors, fit_domains, fit_rates, mix_documents, run_quality_mix
 from strata.llm.span_model import NONE, SpanModel, marginals, resting
 from strata.llm.tool_calls import canonical, faults, link_tool_calls
 from strata.llm.toxicity import fit_toxicity, score_toxicity
@@ -79,6 +79,19 @@ def test_mix_meets_its_targets(labelled):
     assert np.mean([found[r.doc_id] == 1 - r.quality for r in known]) > 0.95
 
 
+def test_quality_mix_repeats_good_text(spark, tmp_path):
+    """Of the made-up words, 86.5 % are in good documents."""
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"{'buy' if i % 200 < 27 else 'plain'}{rng.randrange(50)}" for _ in range(40)), int(i % 200 >= 27)) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = run_quality_mix(spark, str(tmp_path)).collect()
+    natural, tokens = (sum(np.array(r.domains) * r.n_tokens * rate for r, rate in zip(mixed, rates, strict=True)) for rates in ([1] * 1000, [r.rate for r in mixed]))
+    assert abs(tokens[0] / tokens.sum() - 0.88) < 0.002
+    assert tokens[0] > 1.1 * natural[0] and abs(tokens[1] / natural[1] - 1) < 0.01
+
+
 def test_rates_never_turn_negative(spark):
     rows = [(i, 100, [1.0, 0.0] if i % 2 else [0.6, 0.4]) for i in range(40)]
     rated = fit_rates(spark.createDataFrame(rows, "doc_id int, n_tokens long, domains array<double>"), [0.9, 0.1], 4000.0).collect()
