@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.decontamination import benchmark_items, find_leaks
-from strata.llm.mixing import mix_documents, quality_domains
+from strata.llm.mixing import copies, domain_posteriors, fit_domains, fit_rates, quality_domains
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.tables import stored
 from strata.llm.token_files import read_token_index, write_token_files
@@ -46,9 +46,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents repeated as often as the mix needs: every domain keeps its tokens or gains some."""
+    """Documents repeated as often as the mix needs: all stay, and some gain copies."""
     labels = quality_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rates = mix_documents(docs, labels, QUALITY_SHARES)
+    model = fit_domains(docs, labels, len(QUALITY_SHARES))
+    rates = fit_rates(stored(domain_posteriors(docs, model), "posteriors"), QUALITY_SHARES, keep_all=True)
+    rates = rates.select("doc_id", copies(F.col("rate"), F.col("doc_id")).alias("copies"))
     # A document's own row is there already; only further copies are joined.
     more = stored(rates.where("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("copies")), "copies")
     repeated = docs.join(more, "doc_id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1)))))

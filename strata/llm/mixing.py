@@ -19,6 +19,8 @@ SAMPLE_DOCS = 20_000
 BUCKETS = 1 << 16
 #: The fit ends when each domain's tokens are this close to its target, as a share of it.
 TOLERANCE = 1e-3
+#: Newton steps after which a target counts as out of reach.
+NEWTON_STEPS = 20
 
 
 class DomainModel(NamedTuple):
@@ -113,8 +115,8 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), step, f"doc_id {type_of(docs, 'doc_id')}, n_tokens bigint, domains array<double>")
 
 
-def _rate(history: list[np.ndarray]) -> Column:
-    """A document's rate after the steps so far: each moves it against its domains' surplus, not below 0."""
+def _rate(history: list[np.ndarray], least: float = 0.0) -> Column:
+    """A document's rate after the steps so far: each moves it against its domains' surplus, not below ``least``."""
     if not history:
         return F.lit(1.0)
     steps = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in history])
@@ -122,12 +124,12 @@ def _rate(history: list[np.ndarray]) -> Column:
 
     def move(rate: Column, step: Column) -> Column:
         surplus = sum((domains[k] * step[k] for k in range(1, len(history[0]))), domains[0] * step[0])
-        return F.greatest(F.lit(0.0), rate - surplus)
+        return F.greatest(F.lit(least), rate - surplus)
 
     return F.aggregate(steps, F.lit(1.0), move)
 
 
-def fit_rates(posteriors: DataFrame, shares: list[float], tokens: float | None = None) -> DataFrame:
+def fit_rates(posteriors: DataFrame, shares: list[float], tokens: float | None = None, keep_all: bool = False) -> DataFrame:
     """``posteriors`` with ``rate``: how often each document is to be used on average.
 
     ``shares`` are the domains' parts of the mix and ``tokens`` its size. Without a size, the mix
@@ -136,6 +138,10 @@ def fit_rates(posteriors: DataFrame, shares: list[float], tokens: float | None =
     the domains' expected tokens and their targets. Each step adds up one row per task and
     domain; a document's rate follows from its posteriors and the steps, so no rates are stored.
 
+    With ``keep_all`` no rate is below 1. Documents of unsure domain then bring tokens of every
+    domain that no other document can make up for, so without a size the mix grows until the
+    weights are met: Newton's method finds the smallest changes of rates that do so.
+
     Targets out of reach, such as those of a domain that no document belongs to, are met as
     closely as rates allow.
     """
@@ -155,12 +161,26 @@ def fit_rates(posteriors: DataFrame, shares: list[float], tokens: float | None =
     # step of length 1 then never overshoots, and is exact as long as no rate would turn negative.
     ridge = 1e-9 * np.trace(gram) * np.eye(len(goal))
     unit = np.linalg.inv(gram + ridge)
+    least = float(keep_all)
     history: list[np.ndarray] = []
+    if keep_all and tokens is None:
+        step, sums = np.zeros(len(goal)), now
+        for _ in range(NEWTON_STEPS):
+            if np.abs(sums - goal * sums.sum()).max() <= TOLERANCE * sums.sum():
+                history, now, wanted = [step], sums, goal * sums.sum()
+                break
+            # Only documents above the least rate respond to a change of the step.
+            system = np.block([[gram + ridge, -goal[:, None]], [goal[None], np.zeros((1, 1))]])
+            step = step + np.linalg.solve(system, np.append(sums, 0.0))[:-1]
+            rate = _rate([step], least)
+            moving = [x for k in domains for x in total(F.col("domains")[k] * (rate > least).cast("double"))]
+            found = np.array(posteriors.agg(*total(rate), *moving).first(), float)
+            sums, gram = found[: len(goal)], found[len(goal) :].reshape(len(goal), -1)
     before = np.full(len(goal), np.inf)
     while np.abs(now - wanted).max() > TOLERANCE * wanted.max() and np.abs(now - before).max() > 1e-2 * TOLERANCE * wanted.max():
         history.append(unit @ (now - wanted))
-        before, now = now, np.array(posteriors.agg(*total(_rate(history))).first(), float)
-    return posteriors.withColumn("rate", _rate(history))
+        before, now = now, np.array(posteriors.agg(*total(_rate(history, least))).first(), float)
+    return posteriors.withColumn("rate", _rate(history, least))
 
 
 def copies(rate: Column, *key: Column) -> Column:

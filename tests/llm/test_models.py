@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import QUALITY_SHARES, mix_to_target
 from strata.llm.decontamination import benchmark_items, find_leaks
 from strata.llm.mixing import domain_posteriors, fit_domains, fit_rates, mix_documents, run_quality_mix
 from strata.llm.span_model import NONE, SpanModel, marginals, resting
@@ -99,6 +100,30 @@ def test_rates_never_turn_negative(spark):
     assert np.allclose(tokens, [3600, 400], rtol=0.01) and min(r.rate for r in rated) >= 0
 
 
+def test_kept_documents_meet_the_target(spark, tmp_path):
+    """Made-up texts, many of them of unsure domain; the corpus itself must have the target weights."""
+    rng = random.Random(6)
+    rows = []
+    for i in range(3000):
+        poor = i % 5 == 0
+        blend = rng.choice([0.05, 0.45])
+        rows.append((i, " ".join(f"{'buy' if (rng.random() < blend) != poor else 'plain'}{rng.randrange(50)}" for _ in range(12)), int(not poor)))
+    docs = spark.createDataFrame(rows, "doc_id int, text string, quality int")
+    docs.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = mix_to_target(spark, docs.select("doc_id", "text"), str(tmp_path)).groupBy("doc_id").count().collect()
+    times = {r.doc_id: r["count"] for r in mixed}
+    model = fit_domains(docs, docs.select("doc_id", (1 - F.col("quality")).alias("domain")), 2)
+    tokens = sum(np.array(r.domains) * r.n_tokens * times[r.doc_id] for r in domain_posteriors(docs, model).collect())
+    assert len(times) == 3000
+    assert abs(tokens[0] / tokens.sum() - QUALITY_SHARES[0]) < 0.004
+
+
+def test_targets_out_of_reach_keep_all_documents(spark):
+    posteriors = spark.createDataFrame([(i, 100, [0.7, 0.3, 0.0]) for i in range(9)], "doc_id int, n_tokens long, domains array<double>")
+    rates = [r.rate for r in fit_rates(posteriors, [0.6, 0.3, 0.1], keep_all=True).collect()]
+    assert min(rates) >= 1 and max(rates) < 1.5
+
+
 def test_leaks_are_found_in_long_and_edited_texts(spark):
     rng = random.Random(8)
     word = lambda: "".join(rng.choices("abcdefghij", k=5))
