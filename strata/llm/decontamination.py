@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -46,12 +45,6 @@ def _joined(text: str) -> Words:
     return words_of(data, np.array([0, len(data)]), fold_case=True, at_marks=True)
 
 
-def split_item(text: str) -> tuple[str, str]:
-    """Question and answer of an item that is one text: the last sentence is the answer."""
-    cut = [m.end() for m in re.finditer(r"[.!?]\s+(?=\S)", text)]
-    return (text[: cut[-1]], text[cut[-1] :]) if cut else (text, "")
-
-
 def build_index(items: list[tuple[str, str]]) -> ItemIndex:
     """Index items given as question and answer."""
     parts = [(_joined(question).hashes, _joined(answer).hashes) for question, answer in items]
@@ -132,7 +125,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_question: float = 0.6, l
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Every passage of every text is a query
     against the index of the items; those above the least score are verified by runs of
-    ``RUN`` words. Letter case and ASCII punctuation don't count. Items and documents without words match
+    ``RUN`` words; an empty answer counts as found. Letter case and ASCII punctuation don't count. Items and documents without words match
     nothing. Each index is bounded by ``INDEX_ITEMS``; larger benchmarks take several.
     """
     kind, item_kind = type_of(docs, "doc_id"), type_of(items, "item_id")
@@ -172,14 +165,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_question: float = 0.6, l
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``question`` and ``answer`` of a benchmark with one ``text`` per item."""
+    """``item_id``, ``question`` and ``answer`` of a benchmark with one ``text`` per item.
 
-    def step(batch):
-        parts = [split_item(text or "") for text in batch.column("text").to_pylist()]
-        question, answer = zip(*parts, strict=True) if parts else ((), ())
-        yield {"item_id": batch.column("item_id"), "question": list(question), "answer": list(answer)}
-
-    return map_batches(benchmark.select("item_id", "text"), step, f"item_id {type_of(benchmark, 'item_id')}, question string, answer string")
+    The text doesn't tell where an answer starts, so all of it is the question: a document that
+    leaves out the last sentence still holds the item.
+    """
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit("").alias("answer"))
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,6 +137,15 @@ def test_leaks_are_found_in_long_and_edited_texts(spark):
     assert sorted((-1 if r.doc_id is None else r.doc_id, r["item_id"]) for r in found) == sorted([(-1, 0), *((i, i) for i, _ in items)])
 
 
+def test_leaks_without_the_last_sentence_are_found(spark):
+    rng = random.Random(9)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    questions = [(i, words(20) + "?") for i in range(30)]
+    benchmark = benchmark_items(spark.createDataFrame([(i, f"{text} {words(1 + i % 4)}.") for i, text in questions], "item_id int, text string"))
+    docs = spark.createDataFrame([(i, f"{words(50)} {text} {words(50)}") for i, text in questions], "doc_id int, text string")
+    assert sorted((r.doc_id, r["item_id"]) for r in find_leaks(docs, benchmark).collect()) == [(i, i) for i in range(30)]
+
+
 def test_tool_calls_are_linked_ordered_and_validated(spark):
     tools = {"add": {"type": "object", "properties": {"a": {"type": "integer"}}, "required": ["a"], "additionalProperties": False}}
     calls = [(f"c{i}", 1, f"c{i - 1}", "add", '{"a": %d}' % i) for i in range(70)]
