@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -124,8 +125,8 @@ def _parse(data: bytes, at: int) -> tuple[int, Found]:
     return end + 4, Found(at, end + 4 - at, headers, None if revisit else payload, size if revisit else len(payload), None)
 
 
-def _unpack(data: bytes, at: int) -> tuple[int, Found]:
-    """The record in the gzip member at ``at``, and where the member ends."""
+def _unpack(data: bytes, at: int) -> tuple[int, Iterator[Found]]:
+    """Where the gzip member at ``at`` ends, and the records and gaps in it, each with the member's place."""
     member = zlib.decompressobj(31)
     try:
         content = member.decompress(memoryview(data)[at:])
@@ -134,12 +135,19 @@ def _unpack(data: bytes, at: int) -> tuple[int, Found]:
     if not member.eof:
         raise Damaged("gzip member is cut off")
     end = len(data) - len(member.unused_data)
-    _, found = _parse(content, 0)
-    return end, found._replace(offset=at, length=end - at)
+    inside = salvage(content, packed=False)
+    first = []
+    for found in inside:
+        first.append(found)
+        if not found.damage:
+            break
+    else:
+        raise Damaged(first[0].damage if first else "gzip member is empty")
+    return end, (found._replace(offset=at, length=end - at) for found in chain(first, inside))
 
 
-def salvage(data: bytes) -> Iterator[Found]:
-    """Records of an archive, plain or with one gzip member per record, and its damaged gaps.
+def salvage(data: bytes, packed: bool = True) -> Iterator[Found]:
+    """Records of an archive, plain or (if ``packed``) in gzip members, and its damaged gaps.
 
     After a record that fails its checks, the search goes on at the next version line or gzip
     member that holds a valid record; the bytes between are one gap.
@@ -148,15 +156,19 @@ def salvage(data: bytes) -> Iterator[Found]:
     why = None
     while at < len(data):
         try:
-            end, found = (_unpack if data.startswith(GZIP, at) else _parse)(data, at)
+            if packed and data.startswith(GZIP, at):
+                end, found = _unpack(data, at)
+            else:
+                end, record = _parse(data, at)
+                found = [record]
         except Damaged as damage:
             why = why or str(damage)
-            nexts = [x for x in (data.find(VERSION, at + 1), data.find(GZIP, at + 1)) if x > 0]
+            nexts = [x for x in (data.find(VERSION, at + 1), data.find(GZIP, at + 1) if packed else -1) if x > 0]
             at = min(nexts, default=len(data))
             continue
         if gap < at:
             yield Found(gap, at - gap, {}, None, None, why)
-        yield found
+        yield from found
         at = gap = end
         why = None
     if gap < len(data):
@@ -168,7 +180,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     ``payload`` is NULL for revisits; ``payload_bytes`` and ``payload_digest`` (lower-case
     SHA-1) then are those of the page referred to. Gaps have their place and length, and
-    ``damage`` names the check that failed. Each file is read by one task, as a whole.
+    ``damage`` names the check that failed. What lies in a gzip member has the member's place and length. Each file is read by one task, as a whole.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     from pyspark.sql.pandas.types import to_arrow_schema

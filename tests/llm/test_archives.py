@@ -45,3 +45,13 @@ def test_salvage_finds_records_after_damage():
         assert gaps == [(starts[0], 4), (starts[1], len(middle)), (len(data) - len(packed[4]) + 9, len(packed[4]) - 9)]
         assert sum(x.length for x in found) == len(data)
     assert list(salvage(b"")) == []
+
+
+def test_all_records_of_a_gzip_member_are_found():
+    parts = [record(f"r{i}", bytes([65 + i]) * 500) for i in range(4)]
+    damaged = parts[1].replace(b"B" * 500, b"B" * 499 + b"?")
+    member = gzip.compress(parts[0] + damaged + parts[2])
+    found = list(salvage(member + gzip.compress(parts[3])))
+    assert [x.headers.get("warc-record-id") for x in found] == ["r0", None, "r2", "r3"]
+    assert [x.damage for x in found] == [None, "payload digest is wrong", None, None]
+    assert {(x.offset, x.length) for x in found[:3]} == {(0, len(member))} and found[3].offset == len(member)
