@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -99,6 +100,17 @@ def _headers(lines: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
+def _sha1(digest: str) -> bytes | None:
+    """The bytes of a SHA-1 digest in hexadecimal or base32 (none if misspelt); None for other digests."""
+    name, _, value = digest.partition(":")
+    if name.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    try:
+        return bytes.fromhex(value) if len(value) == 40 else base64.b32decode(value, casefold=True)
+    except ValueError:
+        return b""
+
+
 def _parse(data: bytes, at: int) -> tuple[int, Found]:
     """The record whose version line is at ``at`` in ``data``, and where it ends."""
     if not data.startswith(VERSION, at):
@@ -119,8 +131,8 @@ def _parse(data: bytes, at: int) -> tuple[int, Found]:
         size = _headers(http).get("content-length", "")
         size = int(size) if size.isascii() and size.isdigit() else None
     revisit = headers.get("warc-type") == "revisit"
-    digest = headers.get("warc-payload-digest", "")
-    if not revisit and digest.startswith("sha1:") and len(digest) == 45 and hashlib.sha1(payload).hexdigest() != digest[5:].lower():
+    digest = _sha1(headers.get("warc-payload-digest", ""))
+    if not revisit and digest is not None and hashlib.sha1(payload).digest() != digest:
         raise Damaged("payload digest is wrong")
     return end + 4, Found(at, end + 4 - at, headers, None if revisit else payload, size if revisit else len(payload), None)
 
@@ -189,7 +201,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
     def row(file: str, x: Found) -> tuple:
-        digest = x.headers.get("warc-payload-digest", "").removeprefix("sha1:").lower() or None
+        digest = x.headers.get("warc-payload-digest", "")
+        digest = (_sha1(digest) or b"").hex() or digest.removeprefix("sha1:").lower() or None
         if x.payload is not None:
             digest = hashlib.sha1(x.payload).hexdigest()
         return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 
@@ -55,3 +56,12 @@ def test_all_records_of_a_gzip_member_are_found():
     assert [x.headers.get("warc-record-id") for x in found] == ["r0", None, "r2", "r3"]
     assert [x.damage for x in found] == [None, "payload digest is wrong", None, None]
     assert {(x.offset, x.length) for x in found[:3]} == {(0, len(member))} and found[3].offset == len(member)
+
+
+def test_base32_digests_are_checked(spark, tmp_path):
+    payload = b"A" * 500
+    digest = hashlib.sha1(payload)
+    whole = record("r", payload).replace(digest.hexdigest().encode(), base64.b32encode(digest.digest()))
+    assert [x.damage for x in salvage(whole + whole.replace(b"AAA", b"AAB", 1))] == [None, "payload digest is wrong"]
+    (tmp_path / "a.warc").write_bytes(whole.replace(b"resource", b"revisit"))
+    assert read_archives(spark, str(tmp_path)).first().payload_digest == digest.hexdigest()
