@@ -19,8 +19,10 @@ from strata.workspace import run_folder
 END = "\r\n\r\n"
 VERSION = b"WARC/1."
 GZIP = b"\x1f\x8b\x08"
-#: Recovered payload bytes that a task hands on at a time.
-BATCH_BYTES = 8 << 20
+#: Recovered payload bytes that a task hands on at a time, and bytes unpacked at a time.
+BATCH_BYTES, SLICE_BYTES = 8 << 20, 16 << 10
+#: Largest payloads of the pages that are written together; each group has files of its own.
+SIZE_GROUPS = [16 << 10, 256 << 10, 4 << 20, 1 << 40]
 
 RECORD_COLUMNS = (
     "file string, offset bigint, length bigint, record_type string, record_id string, target_uri string, "
@@ -38,13 +40,15 @@ def _name(page: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000, records_per_file: int = 10_000) -> None:
+def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000, file_bytes: int = 128 << 20) -> None:
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Of the pages with equal payloads of at least ``revisit_from`` bytes, the one with the
     largest ``page_id`` holds the payload and the others are revisit records that refer to it.
     A NULL ``html`` is an empty payload, a NULL ``url`` leaves the address out. Records aren't
-    compressed, so that Spark's own text writer can put them on any storage.
+    compressed, so that Spark's own text writer can put them on any storage. Payloads of one file
+    have at most ``file_bytes`` together, or are one: pages are written by groups of similar size,
+    with as many records a file as the largest of the group allow.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).alias("size"),
@@ -77,7 +81,12 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 1000, record
         F.lit("\r\n"),
         block,
     )
-    pages.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", records_per_file).text(path)
+    largest = pages.agg(F.max("size")).first()[0] or 0
+    for above, most in zip([-1, *SIZE_GROUPS], SIZE_GROUPS, strict=False):
+        if above < largest:
+            group = pages.where((F.col("size") > above) & (F.col("size") <= most)).select(record.alias("value"))
+            writer = group.write.mode("error" if above < 0 else "append").option("lineSep", END)
+            writer.option("maxRecordsPerFile", max(1, file_bytes // min(most, max(largest, 1)))).text(path)
 
 
 class Damaged(ValueError):
@@ -139,15 +148,19 @@ def _parse(data: bytes, at: int) -> tuple[int, Found]:
 
 def _unpack(data: bytes, at: int) -> tuple[int, Iterator[Found]]:
     """Where the gzip member at ``at`` ends, and the records and gaps in it, each with the member's place."""
-    member = zlib.decompressobj(31)
-    try:
-        content = member.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise Damaged("gzip member is damaged") from error
+    member, parts, end = zlib.decompressobj(31), [], at
+    # In slices, since the decompressor copies all that follows the member.
+    while not member.eof and end < len(data):
+        piece = memoryview(data)[end : end + SLICE_BYTES]
+        try:
+            parts.append(member.decompress(piece))
+        except zlib.error as error:
+            raise Damaged("gzip member is damaged") from error
+        end += len(piece)
     if not member.eof:
         raise Damaged("gzip member is cut off")
-    end = len(data) - len(member.unused_data)
-    inside = salvage(content, packed=False)
+    end -= len(member.unused_data)
+    inside = salvage(b"".join(parts), packed=False)
     first = []
     for found in inside:
         first.append(found)
@@ -166,6 +179,8 @@ def salvage(data: bytes, packed: bool = True) -> Iterator[Found]:
     """
     at = gap = 0
     why = None
+    # Where the next version line and gzip member begin, once looked for.
+    ahead = dict.fromkeys((VERSION, GZIP) if packed else (VERSION,), -1)
     while at < len(data):
         try:
             if packed and data.startswith(GZIP, at):
@@ -175,8 +190,11 @@ def salvage(data: bytes, packed: bool = True) -> Iterator[Found]:
                 found = [record]
         except Damaged as damage:
             why = why or str(damage)
-            nexts = [x for x in (data.find(VERSION, at + 1), data.find(GZIP, at + 1) if packed else -1) if x > 0]
-            at = min(nexts, default=len(data))
+            for mark, place in ahead.items():
+                if place <= at:
+                    found_at = data.find(mark, at + 1)
+                    ahead[mark] = len(data) if found_at < 0 else found_at
+            at = min(ahead.values())
             continue
         if gap < at:
             yield Found(gap, at - gap, {}, None, None, why)

@@ -128,7 +128,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_question: float = 0.6, l
     ``RUN`` words; an empty answer counts as found. Letter case and ASCII punctuation don't count. Items and documents without words match
     nothing. Each index is bounded by ``INDEX_ITEMS``; larger benchmarks take several.
     """
-    kind, item_kind = type_of(docs, "doc_id"), type_of(items, "item_id")
+    schema = f"doc_id {type_of(docs, 'doc_id')}, item_id {type_of(items, 'item_id')}, score double, question double, answer double"
     rows = items.select("item_id", F.coalesce("question", F.lit("")), F.coalesce("answer", F.lit(""))).toLocalIterator()
     found, held = None, []
 
@@ -149,19 +149,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, least_question: float = 0.6, l
                     score, question, answer = zip(*best.values(), strict=True)
                     yield {"doc_id": ids, "item_id": [names[i] for _, i in best], "score": score, "question": question, "answer": answer}
 
-        return map_batches(
-            docs.select("doc_id", "text"), step, f"doc_id {kind}, item_id {item_kind}, score double, question double, answer double"
-        )
+        return map_batches(docs.select("doc_id", "text"), step, schema)
 
     for row in rows:
         if _joined(row[1] + row[2]).hashes.size:
             held.append(row)
         if len(held) == INDEX_ITEMS:
             found, held = with_index(held) if found is None else found.unionByName(with_index(held)), []
-    if held or found is None:
-        more = with_index(held)
-        found = more if found is None else found.unionByName(more)
-    return found
+    if held:
+        found = with_index(held) if found is None else found.unionByName(with_index(held))
+    return docs.sparkSession.createDataFrame([], schema) if found is None else found
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:

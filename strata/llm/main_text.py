@@ -56,7 +56,10 @@ def steps_of(pages: list[list[Block]]) -> Steps:
 
 def corpus_words(pages: DataFrame) -> list[str]:
     """The most frequent words of a sample of pages, chosen by hash."""
-    sample = pages.select("html").where("html is not null").orderBy(F.xxhash64("html")).limit(SAMPLE_PAGES)
+    chosen = F.xxhash64("page_id", "url")
+    # The bound is found from the short columns, so that only the sample's pages leave their tasks.
+    last = pages.select(chosen.alias("hash")).orderBy("hash").limit(SAMPLE_PAGES).agg(F.max("hash")).first()[0]
+    sample = pages.where(chosen <= last).select("html").limit(SAMPLE_PAGES)
 
     def step(batch):
         texts = [block.text for html in batch.column("html").to_pylist() for block in blocks_of(html)]

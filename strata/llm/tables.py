@@ -23,11 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(
-    df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+    df: DataFrame, step: Callable[[pa.RecordBatch], Iterator[dict]], schema: str, end: Callable[[], object] | None = None
 ) -> DataFrame:
     """Apply ``step`` to each Arrow batch; it yields output columns by name.
 
-    ``schema`` names the output columns and their types, as in ``"a bigint, b string"``.
+    ``schema`` names the output columns and their types, as in ``"a bigint, b string"``. ``end``
+    is called when a task is through or fails, to free what its Python worker, which other tasks
+    use again, needn't keep.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -37,9 +39,13 @@ def map_batches(
         return (values if isinstance(values, pa.Array) else pa.array(values)).cast(kind)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in step(batch):
-                yield pa.RecordBatch.from_arrays([column(columns[f.name], f.type) for f in arrow], schema=arrow)
+        try:
+            for batch in batches:
+                for columns in step(batch):
+                    yield pa.RecordBatch.from_arrays([column(columns[f.name], f.type) for f in arrow], schema=arrow)
+        finally:
+            if end:
+                end()
 
     return df.mapInArrow(run, schema)
 

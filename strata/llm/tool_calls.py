@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,8 +37,26 @@ def faults(value, schema: dict, place: str = "$") -> list[str]:
     return found
 
 
+def parsed_arguments(text: str):
+    """The value of a JSON text, with whole numbers as integers however they are written.
+
+    Raises ValueError for what can't be passed on: no JSON, a number too large for a float, or half
+    of a surrogate pair, as text has that was cut off within an emoji.
+    """
+
+    def number(digits: str) -> int | float:
+        value = float(digits)
+        if math.isinf(value):
+            raise ValueError(f"{digits} is too large")
+        return int(value) if value.is_integer() else value
+
+    value = json.loads(text, parse_constant=_constant, parse_float=number)
+    canonical(value).encode()
+    return value
+
+
 def canonical(value) -> str:
-    """JSON with sorted names, no white space and one way to write each value."""
+    """JSON with sorted names, no white space and one way to write each value of :func:`parsed_arguments`."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
@@ -103,7 +122,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]
                     status = "unknown tool"
                 else:
                     try:
-                        parsed = json.loads(arguments or "", parse_constant=_constant)
+                        parsed = parsed_arguments(arguments or "")
                         problems = faults(parsed, tools[name])
                     except (ValueError, RecursionError) as error:
                         problems = [f"$: {error}"]

@@ -9,7 +9,7 @@ per word.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -108,15 +108,26 @@ class Words(NamedTuple):
         return first, owner, run_hashes(self.hashes, first, last)
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, at_marks: bool = False) -> Words:
+def words_of(
+    data: np.ndarray,
+    offsets: np.ndarray,
+    fold_case: bool = False,
+    at_marks: bool = False,
+    cuts_of: Callable[[np.ndarray], np.ndarray] | None = None,
+) -> Words:
     """Words of the texts ``data[offsets[i]:offsets[i + 1]]``.
 
     ``fold_case`` takes A-Z as a-z; ``at_marks`` ends words at ASCII punctuation as well.
+    ``cuts_of`` marks bytes within words at which a new one begins.
     """
     inside = ~(_MARKS if at_marks else _SPACE)[data]
     begin, last = inside.copy(), inside.copy()
     begin[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
+    if cuts_of:
+        cut = cuts_of(data)
+        begin |= cut
+        last[:-1] |= cut[1:]
     cuts = offsets[(offsets > 0) & (offsets < len(data))]
     begin[cuts] = inside[cuts]
     last[cuts - 1] = inside[cuts - 1]
@@ -126,7 +137,11 @@ def words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, at_
 
 
 def text_blocks(
-    texts: pa.Array, fold_case: bool = False, at_marks: bool = False, block_bytes: int = BLOCK_BYTES
+    texts: pa.Array,
+    fold_case: bool = False,
+    at_marks: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    cuts_of: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> Iterator[tuple[slice, Words]]:
     """Blocks of an Arrow text column: the rows they cover and their words (NULL: none)."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
@@ -140,5 +155,5 @@ def text_blocks(
         end = int(np.searchsorted(offsets, offsets[row] + block_bytes, side="right")) - 1
         end = min(max(end, row + 1), len(texts))
         own = offsets[row : end + 1]
-        yield slice(row, end), words_of(data[own[0] : own[-1]], own - own[0], fold_case, at_marks)
+        yield slice(row, end), words_of(data[own[0] : own[-1]], own - own[0], fold_case, at_marks, cuts_of)
         row = end

@@ -8,6 +8,8 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from strata.llm.minhash import signatures
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.repeated_passages import remove_repeated_passages
 from strata.llm.token_counts import count_tokens, counts_by_trie
-from strata.llm.token_files import read_token_index, write_token_files
+from strata.llm.token_files import PieceEncoder, read_token_index, write_token_files
 
 SCHEMA = "doc_id long, text string, set_key string, words int"
 
@@ -159,16 +161,29 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts, tmp_path,
     assert "tokens" not in plan.split("ReadSchema")[1]
 
 
-def test_each_word_has_the_ids_that_the_tokenizer_gives_it():
-    from tokenizers import Tokenizer
-
-    from strata.llm.token_files import _memory
-
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def test_each_word_has_the_ids_that_the_tokenizer_gives_it(tokenizer_path):
     letters = [chr(code) for code in range(0xC0, 0x100)]
     words = [x + y for x in letters for y in ("", "x", "É.")]
     words += ["", "Don't", "it's!", "a_b", "ab_", "A<|endoftext|>", "x%%%", "é'", "µa", "ªb", "e\u0301t", "x" * 5000]
-    memory, tokenizer = _memory(path), Tokenizer.from_file(path)
-    memory.learn([words])
-    for word in words:
-        assert list(memoryview(memory[word]).cast("I")) == tokenizer.encode(word, add_special_tokens=False).ids, word
+    encoder = PieceEncoder(tokenizer_path)
+    for rows, bounds, ids in encoder.encode(pa.array(words), 1):
+        for i, word in enumerate(words[rows]):
+            assert ids[bounds[i] : bounds[i + 1] - 1].tolist() == encoder.tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
+def test_token_files_have_the_layout_asked_for(spark, tokenizer_path, tmp_path):
+    """Row groups, encodings and page indexes, as the files themselves tell."""
+    docs = spark.range(3000).selectExpr("id doc_id", "repeat(concat('word', id % 7, ' '), 60) text").coalesce(1)
+    for encoding, mark in (("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")):
+        write_token_files(docs, f"{tmp_path}/{encoding}", tokenizer_path, end_id=1, encoding=encoding, row_group_bytes=20_000, page_bytes=4_000)
+        groups, encodings, indexed = 0, set(), True
+        files = list((tmp_path / encoding).glob("part-*"))
+        for file in files:
+            meta = pq.ParquetFile(file).metadata
+            groups += meta.num_row_groups
+            for i in range(meta.num_row_groups):
+                column = meta.row_group(i).column(1)
+                encodings |= set(column.encodings)
+                indexed &= meta.row_group(i).column(0).has_offset_index and meta.row_group(i).column(0).has_column_index
+        assert groups > len(files) and indexed
+        assert mark in encodings or mark.replace("RLE", "PLAIN") in encodings
