@@ -46,6 +46,7 @@ def map_batches(
         finally:
             if end:
                 end()
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

@@ -19,7 +19,7 @@ from strata.llm.words import Words, text_blocks
 from strata.workspace import run_folder
 
 #: Bytes of text that are encoded together, and pieces of words that go to the tokenizer as one text.
-BLOCK_BYTES, PIECES_AT_A_TIME = 4 << 20, 1_000
+BLOCK_BYTES, PIECES_AT_A_TIME = 1 << 20, 1_000
 #: Encoded pieces that a task remembers before it starts anew.
 REMEMBERED = 300_000
 
