@@ -80,6 +80,7 @@ def read_csv(
     recursive: bool = False,
     file_glob: str | None = None,
     multi_line: bool = False,
+    corrupt_record: str | None = None,
 ) -> DataFrame:
     """Read delimited text under ``schema`` in permissive mode.
 
@@ -87,7 +88,8 @@ def read_csv(
     the line is kept and no line is dropped. Gzipped files are decoded by extension (they
     do not split, so each file is one task). ``multi_line`` accepts line breaks inside quoted
     values; plain files then don't split either. ``encoding`` takes Java charset names such
-    as ``ISO-8859-1``.
+    as ``ISO-8859-1``. ``corrupt_record`` names a text column of ``schema`` that holds each
+    line that could not be read in full.
     """
     reader = (
         spark.read.schema(schema)
@@ -107,9 +109,35 @@ def read_csv(
         reader = reader.option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
+    if corrupt_record:
+        reader = reader.option("columnNameOfCorruptRecord", corrupt_record)
     return _load(lambda p: reader.csv(p), path)
 
 
+def load_checked_csv(spark: SparkSession, path: PathLike, schema: T.StructType, out: str, **options) -> tuple[DataFrame, DataFrame]:
+    """Store delimited text under ``out``, lines that could be read in full apart from those that couldn't, and return both.
+
+    Takes the options of :func:`read_csv`. The first result has the typed rows. The second has, for each
+    rejected line, its ``file``, the ``line`` as it stands there, a ``reason`` (``field count`` if it has more or
+    fewer fields than ``schema``, else ``bad field``) and the fields that could be read. Every line is in
+    exactly one of the two. They are stored because Spark judges a line by the columns that a query
+    needs: only a query that needs all of them finds every bad field.
+    """
+    options = {"keep_empty_strings": False} | options
+    rows = read_csv(spark, path, T.StructType([*schema.fields, T.StructField("line", T.StringType())]), corrupt_record="line", **options)
+    # Text columns take any value, so a line that still doesn't fit them has another number of fields.
+    as_text = ", ".join(f"f{i} string" for i in range(len(schema.fields))) + ", line string"
+    marks = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "line", "quote": '"', "escape": '"', "sep": options.get("sep", ",")}
+    misfit = F.from_csv("line", as_text, marks)["line"].isNotNull()
+    judged = rows.select(
+        F.col("_metadata.file_path").alias("file"), "line", F.when(misfit, "field count").when(F.col("line").isNotNull(), "bad field").alias("reason"),
+        *schema.fieldNames(), F.col("line").isNotNull().alias("rejected"),
+    )
+    judged.write.partitionBy("rejected").parquet(out)
+    stored = spark.read.schema(judged.schema).parquet(out)
+    return stored.where("not rejected").select(*schema.fieldNames()), stored.where("rejected").drop("rejected")
+
+
 def read_json_documents(spark: SparkSession, path: PathLike, schema: T.StructType,
                         multi_line: bool = True, file_glob: str | None = None,
                         recursive: bool = False) -> DataFrame:

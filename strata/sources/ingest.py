@@ -20,6 +20,7 @@ from strata.functions.expressions import decimal_comma_to_double
 from strata.sources import schemas
 from strata.sources.files import (
     PathLike,
+    load_checked_csv,
     read_csv,
     read_json_documents,
     read_parquet,
@@ -36,6 +37,12 @@ def read_ratings_csv(spark: SparkSession, path: PathLike) -> DataFrame:
     return read_csv(spark, path, schemas.RATINGS, keep_empty_strings=False)
 
 
+def load_ratings_csv(spark: SparkSession, path: PathLike, out: str) -> tuple[DataFrame, DataFrame]:
+    """Ratings files (in any folder below ``path``) stored under ``out``: the typed rows, and the lines that
+    could not be read in full, with their file and what is wrong."""
+    return load_checked_csv(spark, path, schemas.RATINGS, out, recursive=True)
+
+
 def read_movies_csv(spark: SparkSession, path: PathLike) -> DataFrame:
     """Movies CSV with every text value intact (quotes, commas, spaces, empty strings)."""
     return read_csv(spark, path, schemas.MOVIES, multi_line=True)
