@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.labelled import labelled_sample
 from strata.llm.tables import map_batches, stored, type_of
-from strata.llm.words import text_blocks
+from strata.llm.words import Words, text_blocks, words_of
 
 #: Labelled documents that the classifier is fitted on.
 SAMPLE_DOCS = 20_000
@@ -23,12 +24,20 @@ TOLERANCE = 1e-3
 NEWTON_STEPS = 20
 
 
+#: Keeps weights finite where the labels can be told without error.
+PENALTY = 1e-3
+_CAPITALS, _SIGNS = np.zeros(256, bool), np.zeros(256, bool)
+_CAPITALS[65:91] = True
+_SIGNS[list(string.punctuation.encode())] = True
+
+
 class DomainModel(NamedTuple):
-    """Mean log weight per word bucket and domain; scale and prior of the text's score."""
+    """Log weight per word bucket and domain; centre and spread of a text's traits; weights of the traits per domain."""
 
-    weights: np.ndarray
-    scale: float
-    prior: np.ndarray
+    words: np.ndarray
+    centre: np.ndarray
+    spread: np.ndarray
+    traits: np.ndarray
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -42,18 +51,57 @@ def _means(weights: np.ndarray, hashes: np.ndarray, bounds: np.ndarray) -> np.nd
     return (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(1, np.diff(bounds))[:, None]
 
 
-def _posteriors(model: DomainModel, means: np.ndarray) -> np.ndarray:
-    score = model.scale * means + model.prior
+def _form(words: Words) -> np.ndarray:
+    """How each text is written: its shares of capitals, of other signs and of different words, and its length."""
+    sums = [np.concatenate([[0], np.cumsum(table[words.data])])[words.texts] for table in (_CAPITALS, _SIGNS)]
+    capitals, signs = (np.diff(x) / np.maximum(1, np.diff(words.texts)) for x in sums)
+    owner = words.owners()
+    order = np.lexsort((words.hashes, owner))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(words.hashes[order]) != 0) | (np.diff(owner[order]) != 0)
+    length = np.log1p(words.counts)
+    # Long texts repeat more words, so this is the share that the logarithms have.
+    different = np.log1p(np.bincount(owner[order][new], minlength=len(length))) / np.maximum(length, 1)
+    return np.column_stack([capitals, np.sqrt(signs), different, different**2, length])
+
+
+def _posteriors(model: DomainModel, means: np.ndarray, form: np.ndarray) -> np.ndarray:
+    traits = (np.column_stack([means, form]) - model.centre) / model.spread
+    # Texts without words are taken as average ones.
+    traits[form[:, -1] == 0] = 0
+    score = np.column_stack([traits, np.ones(len(traits))]) @ model.traits
     score = np.exp(score - score.max(axis=1, keepdims=True))
     return score / score.sum(axis=1, keepdims=True)
 
 
+def _trait_weights(traits: np.ndarray, labels: np.ndarray, domains: int) -> np.ndarray:
+    """Multinomial logistic regression by Newton's method; the last trait is 1 for every text."""
+    size = traits.shape[1]
+    weights = np.zeros((size, domains))
+    wanted = np.eye(domains)[labels]
+    penalty = np.full(size * domains, PENALTY * len(traits))
+    penalty[(size - 1) * domains :] = 1e-6 * len(traits)
+    for _ in range(30):
+        score = np.exp((found := traits @ weights) - found.max(axis=1, keepdims=True))
+        chance = score / score.sum(axis=1, keepdims=True)
+        slope = (traits.T @ (wanted - chance)).ravel() - penalty * weights.ravel()
+        bend = np.zeros((size, domains, size, domains))
+        for a in range(domains):
+            for b in range(domains):
+                bend[:, a, :, b] = (traits * (chance[:, a] * ((a == b) - chance[:, b]))[:, None]).T @ traits
+        step = np.linalg.solve(bend.reshape(len(slope), -1) + np.diag(penalty), slope)
+        weights += np.clip(step, -3, 3).reshape(weights.shape)
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
 def fit_domains(docs: DataFrame, labels: DataFrame, domains: int) -> DomainModel:
-    """Naive Bayes over word buckets from at most ``SAMPLE_DOCS`` labelled documents.
+    """A classifier of texts from at most ``SAMPLE_DOCS`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``domain`` (0 to ``domains`` - 1). Words of a text depend on
-    each other, so its mean log weight is scaled to make the labels likeliest; for that, each half of
-    the sample is judged by the words of the other.
+    ``labels`` has ``doc_id`` and ``domain`` (0 to ``domains`` - 1). A text's traits are the mean log
+    weight of its words in each domain, and how it is written; logistic regression weighs them. For that,
+    each half of the sample is judged by the words of the other.
     """
     sample = labelled_sample(docs, labels, "domain", SAMPLE_DOCS).withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
 
@@ -81,22 +129,18 @@ def fit_domains(docs: DataFrame, labels: DataFrame, domains: int) -> DomainModel
         for rows, words in text_blocks(batch.column("text"), fold_case=True):
             half = batch.column("half")[rows].to_numpy(zero_copy_only=False)[:, None]
             means = np.where(half == 0, _means(crossed[0], words.hashes, words.bounds), _means(crossed[1], words.hashes, words.bounds))
-            yield {"label": batch.column("label")[rows], "means": pa.array(list(means), pa.list_(pa.float64()))}
+            traits = np.column_stack([means, _form(words)])
+            yield {"label": batch.column("label")[rows], "traits": pa.array(list(traits), pa.list_(pa.float64()))}
 
-    measured = map_batches(sample, measure, "label bigint, means array<double>").toPandas()
+    measured = map_batches(sample, measure, "label bigint, traits array<double>").toPandas()
+    words = log_weights(table.sum(axis=1))
     if not len(measured):
-        return DomainModel(log_weights(table.sum(axis=1)), 1.0, np.zeros(domains))
-    label, means = measured["label"].to_numpy(np.int64), np.stack(measured["means"])
-    share = (np.bincount(label, minlength=domains) + 0.5) / (len(label) + domains / 2)
-
-    def fitted(scale: float) -> tuple[float, DomainModel]:
-        model, prior = DomainModel(log_weights(table.sum(axis=1)), scale, np.log(share)), np.log(share)
-        for _ in range(50):  # moves the prior until posteriors add up to the labels
-            model = model._replace(prior=prior)
-            prior = prior + np.log(share / np.maximum(_posteriors(model, means).mean(axis=0), 1e-9))
-        return -np.log(np.maximum(_posteriors(model, means)[np.arange(len(label)), label], 1e-12)).mean(), model
-
-    return min((fitted(2.0**power) for power in range(-2, 10)), key=lambda found: found[0])[1]
+        size = domains + len(_form(words_of(np.zeros(0, np.uint8), np.zeros(2, np.int64)))[0])
+        return DomainModel(words, np.zeros(size), np.ones(size), np.zeros((size + 1, domains)))
+    traits = np.stack(measured["traits"])
+    centre, spread = traits.mean(axis=0), np.maximum(traits.std(axis=0), 1e-9)
+    scaled = np.column_stack([(traits - centre) / spread, np.ones(len(traits))])
+    return DomainModel(words, centre, spread, _trait_weights(scaled, measured["label"].to_numpy(np.int64), domains))
 
 
 def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
@@ -104,7 +148,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 
     def step(batch):
         for rows, words in text_blocks(batch.column("text"), fold_case=True):
-            found = _posteriors(model, _means(model.weights, words.hashes, words.bounds))
+            found = _posteriors(model, _means(model.words, words.hashes, words.bounds), _form(words))
             bounds = np.arange(len(found) + 1) * found.shape[1]
             yield {
                 "doc_id": batch.column("doc_id")[rows],

@@ -167,3 +167,21 @@ def test_tool_calls_are_linked_ordered_and_validated(spark):
     assert got["bad"].problems == ["$.a: not integer", "$.b: unknown"]
     assert faults([1, "a"], {"type": "array", "items": {"type": "number"}}) == ["$[1]: not number"]
     assert canonical({"b": 1, "a": "é"}) == '{"a":"é","b":1}'
+
+
+def test_good_text_gains_weight_with_few_copies(spark, tables):
+    """Documents that the quality classifier never saw are told apart, so that no more copies are made than the target needs."""
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where("quality is not null").selectExpr("doc_id", "1 - quality domain")
+    model = fit_domains(docs, labels.where("doc_id % 4 != 0"), 2)
+    found = domain_posteriors(docs, model)
+    judged = found.join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    assert sum((r.domains[0] >= 0.5) == (r.domain == 0) for r in judged) > 0.96 * len(judged)
+    good, total = (sum(x) for x in zip(*((r.domains[0] * r.n_tokens, r.n_tokens) for r in found.collect()), strict=True))
+    target = good / total + 0.01
+    rates = [(r.rate, r.n_tokens, r.domains[0]) for r in fit_rates(found, [target, 1 - target], keep_all=True).collect()]
+    assert min(rate for rate, *_ in rates) >= 1
+    mixed = sum(rate * n for rate, n, _ in rates)
+    assert sum(rate * n * share for rate, n, share in rates) / mixed == pytest.approx(target, abs=2e-3)
+    # With perfect knowledge the mix would grow by a hundredth over the share of other text.
+    assert mixed / total < 1 + 0.01 / (1 - target) * 1.6
