@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,10 +144,26 @@ def _earliest(contents: DataFrame, window: int) -> DataFrame:
             {"anchor": anchors, "content": names, "earliest": [automaton.earliest(w, window) for w in words]}
         )
 
+    def lone_rows(anchors: np.ndarray) -> pa.Array:
+        """Whether each row's anchor has no other stretch. At the ends of a batch that isn't known, so it counts as no."""
+        alone = np.ones(len(anchors) + 1, bool)
+        alone[1:-1] = anchors[1:] != anchors[:-1]
+        alone[[0, -1]] = False
+        return pa.array(alone[:-1] & alone[1:])
+
+    def same_for_all(rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Stretches that share no window with another: all their windows first come in their own first document."""
+        counts = rows.column("words").value_lengths().to_numpy(zero_copy_only=False) - window + 1
+        documents = rows.column("first").take(pa.array(np.repeat(np.arange(len(counts)), counts)))
+        earliest = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), documents)
+        return pa.RecordBatch.from_arrays([rows.column("anchor"), rows.column("content"), earliest], ["anchor", "content", "earliest"])
+
     def step(batches):
         shard, held, before = [], 0, None
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            single = lone_rows(batch.column("anchor").to_numpy())
+            yield same_for_all(batch.filter(single))
+            for row in zip(*(c.to_pylist() for c in batch.filter(pc.invert(single)).columns), strict=True):
                 if held > SHARD_WORDS and row[0] != before:
                     yield resolve(shard)
                     shard, held = [], 0
