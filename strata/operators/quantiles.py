@@ -183,12 +183,12 @@ def _banded_percentiles(
             F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax")
         )
         open_sets = stats.where((F.col("_m") > finish_rows) & (F.col("_vmin") < F.col("_vmax")))
-        largest = open_sets.agg(F.max("_m")).first()[0]
-        if largest is None or largest == before:
-            # A round that changes nothing has met values repeated so often that they fill the
+        left = open_sets.agg(F.sum("_m")).first()[0]
+        if left is None or left == before:
+            # A round that shrinks no set has met values repeated so often that they fill the
             # sketch's slack; few different ones are then left, and they are counted below.
             break
-        before = largest
+        before = left
         cells = candidates.groupBy(*tkeys).agg(
             F.count(F.lit(1)).alias("_m"), F.percentile_approx("_v", grid, accuracy).alias("_g")
         )

@@ -11,7 +11,7 @@ same input gives the same tables and counts. Missing input fails with
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +19,15 @@ from pyspark.sql import types as T
 
 from strata.functions.expressions import epoch_seconds_to_ntz
 from strata.operators.layout import materialized
+from strata.operators.quality import flag_failures
 from strata.plans import accidents as A
 from strata.plans import drives as D
 from strata.plans import ratings as R
 from strata.plans import sales as S
 from strata.plans import stations as ST
 from strata.plans import trips as TR
+from strata.plans.station_history import fill_by_version, read_changes, record_delivery, station_versions
+from strata.plans.trip_summaries import read_summaries, report_periods, store_days
 from strata.sources import ingest, schemas
 from strata.sources.files import read_parquet, write_parquet
 
@@ -178,29 +181,47 @@ def trips_job(spark: SparkSession, monthly_folder: str, zones: DataFrame, out: s
     return _counted(spark, {"silver_trips": silver, "quarantine_trips": quarantined, **gold})
 
 
-def load_trip_month(spark: SparkSession, delivery: str, silver: str, month: date) -> None:
+def load_trip_month(spark: SparkSession, delivery: str, out: str, month: date) -> None:
     """Replace one month of silver trips by the clean trips of its file.
 
-    Only the month's own folder is written, so loading a file again changes nothing, and a
-    corrected file without trips empties its month.
+    Trips of other months, which published files do contain, go to quarantine with the invalid ones,
+    so that a read of one month finds all that silver has of it. Only the month's own folders are
+    written, so loading a file again changes nothing, and a corrected file without trips empties its month.
     """
-    trips = TR.clean_trips(ingest.read_monthly_trips(spark, delivery))
-    write_parquet(trips, f"{silver}/year={month.year}/month={month.month}")
+    trips = ingest.read_monthly_trips(spark, delivery)
+    rules = TR.trip_rules() | {"pickup_in_file_month": F.trunc(F.to_date("tpep_pickup_datetime"), "month") == F.lit(month)}
+    folder = f"year={month.year}/month={month.month}"
+    write_parquet(trips.where(TR.all_rules_pass(rules)).distinct(), f"{out}/silver/{folder}")
+    write_parquet(flag_failures(trips, rules).where(F.size("failed_rules") > 0), f"{out}/quarantine/{folder}")
 
 
-def trip_deliveries_job(spark: SparkSession, deliveries: Iterable[tuple[date, str]], silver: str) -> DataFrame:
+def trip_deliveries_job(spark: SparkSession, deliveries: Iterable[tuple[date, str]], out: str) -> DataFrame:
     """Load monthly trip files in order of arrival, corrections included; returns the load log:
     silver rows of the month and of the whole table after each load."""
+    try:
+        months = read_parquet(spark, f"{out}/silver").groupBy(F.make_date("year", "month", F.lit(1)).alias("start")).count()
+        rows = {r["start"]: r["count"] for r in months.collect()}
+    except FileNotFoundError:
+        rows = {}
     log = []
     for load, (month, path) in enumerate(deliveries, 1):
-        load_trip_month(spark, path, silver, month)
-        own = (F.col("year") == month.year) & (F.col("month") == month.month)
-        counts = read_parquet(spark, silver).groupBy(own.alias("own")).count().collect()
-        rows = {r["own"]: r["count"] for r in counts}
-        log.append((load, month, rows.get(True, 0), sum(rows.values())))
+        load_trip_month(spark, path, out, month)
+        rows[month] = read_parquet(spark, f"{out}/silver/year={month.year}/month={month.month}").count()
+        log.append((load, month, rows[month], sum(rows.values())))
     return spark.createDataFrame(log, "load int, month date, month_rows bigint, total_rows bigint")
 
 
+def trip_summaries_job(spark: SparkSession, deliveries: Iterable[DataFrame], out: str) -> DataFrame:
+    """Store a summary of each day of the trips delivered, then report days, months and years from these alone.
+
+    A delivery has all clean trips of its days.
+    """
+    summaries = f"{out}/silver/trip_days"
+    for trips in deliveries:
+        store_days(trips, summaries)
+    return _write_small(report_periods(read_summaries(spark, summaries)), out, "trip_periods")
+
+
 # --------------------------------------------------------------------------- bike stations
 
 
@@ -228,6 +249,15 @@ def stations_job(spark: SparkSession, status_folder: str, information: str, out:
     )
 
 
+def station_history_job(spark: SparkSession, deliveries: Iterable[tuple[datetime, DataFrame]], reports: DataFrame, out: str) -> DataFrame:
+    """Record each delivery of station details in turn, then judge every report by the details valid at its time."""
+    history = f"{out}/silver/station_changes"
+    for at, stations in deliveries:
+        record_delivery(stations, history, at)
+    versions = station_versions(read_changes(spark, history))
+    return _write_large(fill_by_version(versions, reports), out, "station_versions")
+
+
 # --------------------------------------------------------------------------- disk drives
 
 

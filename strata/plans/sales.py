@@ -109,15 +109,19 @@ def price_by_locality(prices: DataFrame) -> DataFrame:
     )
 
 
-def price_by_dwelling_size(lines: DataFrame, mutations: DataFrame) -> DataFrame:
-    """Sales and exact median price, area and price per m² by dwelling type and rooms, for
-    priced sales of exactly one dwelling."""
+def dwelling_sales(lines: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Priced sales of exactly one dwelling, with its ``type_local`` and ``rooms``."""
     dwellings = lines.distinct().where(F.col("type_local").isin(*DWELLING_TYPES)).select(
         "id_mutation", "type_local", F.col("nombre_pieces_principales").alias("rooms")
     )
-    prices = price_per_area(mutations.where("dwellings = 1"))
+    return price_per_area(mutations.where("dwellings = 1")).join(dwellings, "id_mutation")
+
+
+def price_by_dwelling_size(lines: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Sales and exact median price, area and price per m² by dwelling type and rooms, for
+    priced sales of exactly one dwelling."""
     ensure_checkpoint_dir(lines.sparkSession)
-    sales = prices.join(dwellings, "id_mutation").checkpoint(eager=True)
+    sales = dwelling_sales(lines, mutations).checkpoint(eager=True)
     keys = ["type_local", "rooms"]
     out = sales.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("sales"))
     for name, value in (("median_price", "valeur_fonciere"), ("median_area", "built_area"), ("median_price_m2", "price_per_m2")):
