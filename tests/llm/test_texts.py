@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from strata.llm.fingerprints import added, fingerprint, likeness, removed
 from strata.llm.minhash import signatures
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.repeated_passages import remove_repeated_passages
-from strata.llm.token_counts import count_tokens, counts_by_trie
+from strata.llm.token_counts import count_tokens, counts_by_trie, expected_tokens, fit_scores
 from strata.llm.token_files import PieceEncoder, read_token_index, write_token_files
 
 SCHEMA = "doc_id long, text string, set_key string, words int"
@@ -139,11 +141,36 @@ def test_token_counts_match_segmentation_by_brute_force(spark, docs, texts, tmp_
         return -state[-1][1]
 
     short = [(i, t) for i, t in texts if len(t or "") < 5_000]
-    got = {r.doc_id: r.n_tokens for r in count_tokens(docs.where("coalesce(length(text), 0) < 5000 and doc_id is not null"), str(path)).collect()}
+    got = {r.doc_id: r.n_tokens for r in count_tokens(docs.where("coalesce(length(text), 0) < 5000 and doc_id is not null"), scores).collect()}
     assert got == {i: sum(best(b" " + w) for w in t.encode().split(b" ")) if t else 0 for i, t in short if i is not None}
     assert counts_by_trie([], scores) == {}
 
 
+def test_expected_tokens_match_all_segmentations():
+    scores = {token: math.log(p) for token, p in {b"a": 0.3, b"b": 0.2, b"ab": 0.25, b"ba": 0.15, b"aba": 0.1}.items()}
+
+    def ways(word):
+        return [[]] if not word else [[t, *rest] for t in scores if word.startswith(t) for rest in ways(word[len(t):])]
+
+    words, expected, likelihood = {b"a": 3, b"abab": 1, b"ababa": 2, b"b": 1}, Counter(), 0.0
+    for word, n in words.items():
+        chances = [(way, math.exp(sum(scores[t] for t in way))) for way in ways(word)]
+        total = sum(p for _, p in chances)
+        likelihood += n * math.log(total)
+        for way, p in chances:
+            for token in way:
+                expected[token] += n * p / total
+    assert expected_tokens(words, scores) == (pytest.approx(dict(expected)), pytest.approx(likelihood))
+
+
+def test_fitted_token_scores_make_the_texts_likelier(spark, docs, texts):
+    start = {bytes([b]): math.log(0.5 / 256) for b in range(256)} | {t: math.log(0.125) for t in (b" w", b" w1", b"w2", b"same")}
+    words = Counter(b" " + w for _, t in texts if t for w in t.encode().split(b" "))
+    likelihoods = [expected_tokens(words, fit_scores(docs, start, one_in=1, rounds=n))[1] for n in range(4)]
+    assert likelihoods == sorted(likelihoods) and likelihoods[1] > likelihoods[0]
+    assert fit_scores(docs.where("false"), start) == pytest.approx(start)
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts, tmp_path, encoding):
     from tokenizers import Tokenizer
