@@ -14,7 +14,7 @@ from strata.plans.jobs import trip_deliveries_job, trip_summaries_job
 from strata.plans.price_index import matched_homes_price_index
 from strata.plans.station_history import fill_by_version, read_changes, record_delivery, station_versions
 from strata.plans.trip_summaries import store_days
-from strata.plans.trip_surges import TRIP_SURGES_SQL, run_trip_surges
+from strata.plans.trip_surges import TRIP_SURGES_SQL, run_trip_surges, trip_surges
 from strata.plans.trips import clean_trips
 from strata.sources import schemas
 from strata.sources.files import read_table
@@ -22,7 +22,22 @@ from tests.oracle import assert_same_rows, duck
 
 
 def test_surges_match_sql(spark, tables):
-    assert_same_rows(run_trip_surges(spark, tables), duck(tables, TRIP_SURGES_SQL))
+    # Smaller tables have no surge.
+    larger = f"{tables.rsplit('/', 1)[0]}/sf0.1"
+    expected = duck(larger, TRIP_SURGES_SQL)
+    assert len(expected)
+    assert_same_rows(run_trip_surges(spark, larger), expected)
+
+
+def test_surges_count_hours_without_trips(spark):
+    """Four past Mondays at 8 with 2, 0, 2 and 0 trips in zone 1; zone 2 has no past."""
+    monday = datetime(2025, 1, 6, 8, 30)
+    rows = [(1, monday + timedelta(weeks=w)) for w in (0, 0, 2, 2)] + [(1, monday + timedelta(weeks=4))] * 5 + [(1, monday + timedelta(weeks=5))] * 4
+    trips = spark.createDataFrame([*rows, *[(2, monday + timedelta(weeks=4))] * 5], "pu_location_id int, tpep_pickup_datetime timestamp_ntz")
+    zones = spark.createDataFrame([(1, "Harbour")], "location_id long, zone string")
+    found = trip_surges(trips, zones, datetime(2025, 1, 6), datetime(2025, 2, 3)).orderBy("pu_location_id").collect()
+    at = datetime(2025, 2, 3, 8)
+    assert [tuple(r) for r in found] == [(1, at, "Harbour", 5, 1.0, pytest.approx(math.sqrt(4 / 3))), (2, at, None, 5, 0.0, 0.0)]
 
 
 def test_days_are_stored_one_by_one(spark, tables_small, tmp_path):
