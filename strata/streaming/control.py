@@ -1,37 +1,35 @@
-"""Starting streaming queries with the late-row rule the jobs promise.
-
-Spark filters late rows against the watermark of the previous micro-batch by default, so
-that several stateful operators can be chained. These jobs have a single stateful
-operator and promise that a row is late exactly when it is behind the watermark of its
-own micro-batch. Spark keeps that earlier rule behind the SQL setting
-``spark.sql.streaming.statefulOperator.allowMultiple`` (an internal setting: it is not
-listed by ``SET -v``), so the queries are started with it turned off; it is read when a
-query starts and the session's value is restored at once.
-
-A custom state function (``applyInPandasWithState``) cannot express the rule instead:
-event-time timeouts need the watermark column in its input, which brings back the
-previous-batch filter, and processing-time timeouts keep an available-now query running.
+"""Starting streaming queries, and the small tables that one micro-batch leaves to the next.
+
+Such tables lie in two slots that batches write in turn, so a batch that is run again after a failure
+finds what the batch before it left, and gives the same tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-_LATE_ROWS_BY_OWN_BATCH = ("spark.sql.streaming.statefulOperator.allowMultiple", "false")
-
 
-def run_to_end(df: DataFrame, writer: DataStreamWriter, checkpoint: str) -> None:
+def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Start ``writer`` on ``checkpoint``, process all input available now, and stop."""
-    conf = df.sparkSession.conf
-    key, value = _LATE_ROWS_BY_OWN_BATCH
-    before = conf.get(key, None)
-    conf.set(key, value)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def slot(output: str, batch_id: int) -> str:
+    """The folder for what batch ``batch_id`` leaves to the next."""
+    return f"{output}/state/{batch_id % 2}"
+
+
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows if no batch has written it yet."""
     try:
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        if before is None:
-            conf.unset(key)
-        else:
-            conf.set(key, before)
-    query.awaitTermination()
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_left(spark: SparkSession, output: str, batch_id: int, name: str, schema: str) -> DataFrame:
+    """Table ``name`` as the batch before ``batch_id`` left it; no rows for the first batch."""
+    return read_written(spark, f"{slot(output, batch_id - 1)}/{name}", schema) if batch_id else spark.createDataFrame([], schema)

@@ -8,9 +8,8 @@ Each micro-batch of station polls updates four tables under one folder:
 * ``closed_hours``: the same for hours that ended long enough ago. An hour moves here once, with all
   its stations, into a folder of its own, and later reports for it are ignored.
 
-What a batch needs of the past is ``latest`` and ``open_hours``, a few rows per station. They lie in two
-slots that batches write in turn, so a batch that is run again after a failure finds what the batch
-before it left, and gives the same tables.
+What a batch needs of the past is ``latest`` and ``open_hours``, a few rows per station. A batch takes many
+polls, and each is judged by the polls before it.
 """
 
 from __future__ import annotations
@@ -22,29 +21,16 @@ from pyspark.sql import functions as F
 
 from strata.functions.expressions import epoch_seconds_to_instant, instant_to_ntz
 from strata.plans.stations import USABLE, flatten_station_status, unusable_reports
-from strata.streaming.control import run_to_end
-from strata.streaming.stations import status_file_stream
+from strata.streaming.control import read_left, read_written, run_to_end, slot
+from strata.streaming.lateness import with_newest_before
+from strata.streaming.stations import DELAY, POLLS_PER_BATCH, status_file_stream
 
-HOUR, DELAY = 3_600, 30 * 60
+HOUR = 3_600
 LATEST = "station_id bigint, last_reported bigint, num_bikes_available int, num_docks_available int, batch_id bigint"
 HOURS = "station_id bigint, hour bigint, reports bigint, bikes bigint"
 QUARANTINE = "station_id bigint, last_reported bigint, num_bikes_available int, num_docks_available int, last_updated bigint"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or no rows if no batch has written it yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _slot(output: str, batch_id: int) -> str:
-    return f"{output}/state/{batch_id % 2}"
-
-
 def _newest(latest: DataFrame) -> int:
     """The largest report time so far; 0 before the first usable report."""
     return latest.agg(F.max("last_reported")).first()[0] or 0
@@ -55,10 +41,10 @@ def live_tables(output: str) -> Callable[[DataFrame, int], None]:
 
     def update(polls: DataFrame, batch_id: int) -> None:
         spark = polls.sparkSession
-        reports = flatten_station_status(polls)
-        past, own = _slot(output, batch_id - 1), _slot(output, batch_id)
-        known = _read(spark, f"{past}/latest", LATEST) if batch_id else spark.createDataFrame([], LATEST)
-        counted = _read(spark, f"{past}/open_hours", HOURS) if batch_id else spark.createDataFrame([], HOURS)
+        reports = flatten_station_status(polls, "delivery")
+        own = slot(output, batch_id)
+        known = read_left(spark, output, batch_id, "latest", LATEST)
+        counted = read_left(spark, output, batch_id, "open_hours", HOURS)
 
         def put(table: DataFrame, name: str, by: str) -> None:
             """Write ``table`` in one folder per value of ``by``; a repeated batch replaces its own."""
@@ -73,10 +59,10 @@ def live_tables(output: str) -> Callable[[DataFrame, int], None]:
         latest = usable.select("station_id", *row).unionByName(known.drop("batch_id")).groupBy("station_id").agg(newest)
         latest.select("station_id", "newest.*", F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(f"{own}/latest")
 
-        closed_before = _newest(known) - DELAY
-        closed_now = _newest(_read(spark, f"{own}/latest", LATEST)) - DELAY
+        closed_now = _newest(read_written(spark, f"{own}/latest", LATEST)) - DELAY
         hour = F.floor(F.col("last_reported") / HOUR) * HOUR
-        new = usable.withColumn("hour", hour).where(F.col("hour") + HOUR > closed_before)
+        judged = with_newest_before(usable, "last_reported", known.agg(F.max("last_reported").alias("newest")))
+        new = judged.withColumn("hour", hour).where(F.col("hour") + HOUR > F.coalesce("newest_before", F.lit(0)) - DELAY)
         hours = (
             new.select("station_id", "hour", F.lit(1).alias("reports"), F.col("num_bikes_available").alias("bikes"))
             .unionByName(counted)
@@ -90,27 +76,27 @@ def live_tables(output: str) -> Callable[[DataFrame, int], None]:
     return update
 
 
-def run_live_stream(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1) -> None:
+def run_live_stream(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = POLLS_PER_BATCH) -> None:
     """Update the live tables with all polls that have arrived under ``source`` since the last run."""
     stream = status_file_stream(spark, source, files_per_batch)
-    run_to_end(stream, stream.writeStream.foreachBatch(live_tables(output)), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(live_tables(output)), checkpoint)
 
 
 def read_live_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:
     """The four tables by name. Hours have ``window_start``, ``station_id``, ``reports`` and ``mean_bikes``."""
-    slots = {slot: _read(spark, f"{_slot(output, slot)}/latest", LATEST) for slot in (0, 1)}
+    slots = {place: read_written(spark, f"{slot(output, place)}/latest", LATEST) for place in (0, 1)}
     # The slot of the last batch, which read the other.
-    current = max(slots, key=lambda slot: slots[slot].agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
+    current = max(slots, key=lambda place: slots[place].agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0])
 
     def hourly(hours: DataFrame) -> DataFrame:
         start = instant_to_ntz(epoch_seconds_to_instant("hour"))
         return hours.select(start.alias("window_start"), "station_id", "reports", (F.col("bikes") / F.col("reports")).alias("mean_bikes"))
 
     return {
-        "quarantine": _read(spark, f"{output}/quarantine", QUARANTINE),
+        "quarantine": read_written(spark, f"{output}/quarantine", QUARANTINE),
         "latest": slots[current].drop("batch_id"),
-        "open_hours": hourly(_read(spark, f"{_slot(output, current)}/open_hours", HOURS)),
-        "closed_hours": hourly(_read(spark, f"{output}/closed_hours", HOURS)),
+        "open_hours": hourly(read_written(spark, f"{slot(output, current)}/open_hours", HOURS)),
+        "closed_hours": hourly(read_written(spark, f"{output}/closed_hours", HOURS)),
     }
 
 

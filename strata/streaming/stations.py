@@ -4,54 +4,50 @@
   from the static reference feed (a stream-static join), appending to a Parquet sink
   whose commit log makes the output exactly-once across restarts.
 * :func:`run_hourly_bikes_stream` keeps an hourly mean of available bikes per station,
-  with a 30-minute watermark on report time bounding the state.
-* :func:`run_dedup_stream` drops repeated (station, report time) reports; the event time
-  is part of the key, so the watermark also bounds the deduplication state.
+  with a 30-minute watermark on report time.
+* :func:`run_dedup_stream` drops repeated (station, report time) reports; the watermark
+  bounds what it must remember of earlier ones.
+
+Polls are small, so a micro-batch takes many of them; each is still judged by the polls before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from strata.functions.expressions import epoch_seconds_to_instant
+from strata.functions.expressions import epoch_seconds_to_instant, safe_ratio
+from strata.operators.dedup import smallest_per_key
 from strata.plans.stations import flatten_station_status
 from strata.sources import schemas
-from strata.streaming.control import run_to_end
-from strata.streaming.sinks import latest_versions, versioned_batches
-from strata.streaming.windows import tumbling_window_aggregate
+from strata.streaming.control import read_left, read_written, run_to_end, slot
+from strata.streaming.lateness import delivery, newest_of, with_newest_before
+from strata.streaming.windows import names, read_windows, tumbling_window_aggregate
 
 WATERMARK = "30 minutes"
-# A repeated report is late only when strictly older than its batch's watermark, and the
-# first batch has none. Spark drops event times at or below the watermark (which starts
-# at 0), so for deduplication each report's event time is placed 1 ms after its report
-# time and the delay is 1 ms longer: the cut-off then falls exactly at "strictly older".
-DEDUP_WATERMARK = "30 minutes 1 millisecond"
-DEDUP_EVENT_OFFSET_MICROS = 1_000
+DELAY = 30 * 60
 WINDOW = "1 hour"
+#: Polls that a micro-batch takes at most.
+POLLS_PER_BATCH = 1_000
 
 ENRICHED_COLUMNS = [
     "last_updated", "station_id", "num_bikes_available", "num_docks_available", "last_reported", "name", "capacity",
 ]
-HOURLY_BIKES_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("station_id", T.LongType()),
-        T.StructField("reports", T.LongType()),
-        T.StructField("mean_bikes", T.DoubleType()),
-    ]
-)
-
-
-def status_file_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
-    """Station-status JSON documents under ``source`` (any depth) as a stream of polls."""
+REPORTS = "station_id bigint, last_reported bigint, num_bikes_available int, num_docks_available int"
+REPORT_KEYS = "station_id bigint, last_reported bigint"
+
+
+def status_file_stream(spark: SparkSession, source: str, files_per_batch: int = POLLS_PER_BATCH) -> DataFrame:
+    """Station-status JSON documents under ``source`` (any depth) as a stream of polls, each with its ``delivery``."""
     return (
         spark.readStream.schema(schemas.STATION_STATUS)
         .option("multiLine", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("recursiveFileLookup", "true")
         .json(source)
+        .select("*", delivery())
     )
 
 
@@ -61,11 +57,11 @@ def enriched_reports(polls: DataFrame, info: DataFrame) -> DataFrame:
 
 
 def run_enrich_stream(
-    spark: SparkSession, source: str, info: DataFrame, checkpoint: str, output: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, info: DataFrame, checkpoint: str, output: str, files_per_batch: int = POLLS_PER_BATCH
 ) -> None:
     """Append every flattened, enriched report of the available polls to ``output``."""
     stream = enriched_reports(status_file_stream(spark, source, files_per_batch), info)
-    run_to_end(stream, stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+    run_to_end(stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:
@@ -73,49 +69,61 @@ def read_enriched(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _events(polls: DataFrame) -> DataFrame:
-    return flatten_station_status(polls).withColumn("event_time", epoch_seconds_to_instant("last_reported"))
-
-
-def hourly_bikes(polls: DataFrame, watermark: str = WATERMARK) -> DataFrame:
-    """Reports and mean available bikes per station and UTC hour of report time."""
-    windows = tumbling_window_aggregate(
-        _events(polls), "event_time", ["station_id"], WINDOW, watermark,
-        [
-            F.count(F.lit(1)).cast("bigint").alias("reports"),
-            F.avg("num_bikes_available").cast("double").alias("mean_bikes"),
-        ],
-    )
-    return windows.select("window_start", "station_id", "reports", "mean_bikes")
+    return flatten_station_status(polls, "delivery").withColumn("event_time", epoch_seconds_to_instant("last_reported"))
 
 
 def run_hourly_bikes_stream(
-    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = POLLS_PER_BATCH
 ) -> None:
-    stream = hourly_bikes(status_file_stream(spark, source, files_per_batch))
-    run_to_end(stream, stream.writeStream.outputMode("update").foreachBatch(versioned_batches(output)), checkpoint)
+    """Add the reports of the available polls to the sums per station and UTC hour of report time."""
+    bikes = F.col("num_bikes_available")
+    sums = {"reports": F.count(F.lit(1)), "known": F.count(bikes), "bikes": F.sum(bikes)}
+    add = tumbling_window_aggregate(output, _events, ["station_id"], WINDOW, WATERMARK, sums)
+    run_to_end(status_file_stream(spark, source, files_per_batch).writeStream.foreachBatch(add), checkpoint)
 
 
 def read_hourly_bikes(spark: SparkSession, output: str) -> DataFrame:
-    return latest_versions(spark, output, ["window_start", "station_id"], HOURLY_BIKES_SCHEMA)
+    """Reports and mean available bikes per station and hour."""
+    hours = read_windows(spark, output, "station_id bigint", "reports bigint, known bigint, bikes bigint")
+    return hours.select("window_start", "station_id", "reports", safe_ratio("bikes", "known").alias("mean_bikes"))
 
 
-def deduplicated_reports(polls: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    event_time = F.timestamp_micros(F.col("last_reported") * 1_000_000 + DEDUP_EVENT_OFFSET_MICROS)
-    return (
-        flatten_station_status(polls)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", watermark)
-        .dropDuplicates(["station_id", "last_reported", "event_time"])
-        .select("station_id", "last_reported", "num_bikes_available", "num_docks_available")
-    )
+def deduplicated_reports(output: str) -> Callable[[DataFrame, int], None]:
+    """A function for ``foreachBatch`` that writes each (station, report time) once under ``output``.
+
+    A report strictly older than the watermark of its poll is dropped, so only the keys of younger ones
+    are remembered.
+    """
+
+    def update(polls: DataFrame, batch_id: int) -> None:
+        spark = polls.sparkSession
+        reports = flatten_station_status(polls, "delivery").select("delivery", *names(REPORTS))
+        past = read_left(spark, output, batch_id, "newest", "newest bigint")
+        known = read_left(spark, output, batch_id, "recent", REPORT_KEYS)
+
+        judged = with_newest_before(reports, "last_reported", past)
+        on_time = judged.where(F.coalesce(F.col("last_reported") >= F.col("newest_before") - DELAY, F.lit(True))).drop("newest_before")
+        once = smallest_per_key(on_time, ["station_id", "last_reported"], ["delivery"]).drop("delivery")
+        seen = once["station_id"].eqNullSafe(known["station_id"]) & once["last_reported"].eqNullSafe(known["last_reported"])
+        own = f"{output}/reports/batch_id={batch_id}"
+        once.join(known, seen, "left_anti").write.mode("overwrite").parquet(own)
+
+        newest = f"{slot(output, batch_id)}/newest"
+        newest_of(reports, "last_reported", past).write.mode("overwrite").parquet(newest)
+        keys = spark.read.schema(REPORT_KEYS).parquet(own).unionByName(known)
+        young = F.coalesce(F.col("last_reported") >= F.col("newest") - DELAY, F.lit(True))
+        recent = keys.crossJoin(F.broadcast(spark.read.schema("newest bigint").parquet(newest))).where(young).drop("newest")
+        recent.write.mode("overwrite").parquet(f"{slot(output, batch_id)}/recent")
+
+    return update
 
 
 def run_dedup_stream(
-    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = POLLS_PER_BATCH
 ) -> None:
-    stream = deduplicated_reports(status_file_stream(spark, source, files_per_batch))
-    run_to_end(stream, stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+    stream = status_file_stream(spark, source, files_per_batch)
+    run_to_end(stream.writeStream.foreachBatch(deduplicated_reports(output)), checkpoint)
 
 
 def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select("station_id", "last_reported", "num_bikes_available", "num_docks_available")
+    return read_written(spark, f"{output}/reports", REPORTS).select(*names(REPORTS))

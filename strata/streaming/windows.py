@@ -1,39 +1,61 @@
-"""A continuous windowed aggregate over a stream with an event-time watermark."""
+"""A continuous windowed aggregate over a stream of files with an event-time watermark."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.expressions import instant_to_ntz
+from strata.streaming.control import read_left, read_written, slot
+from strata.streaming.lateness import newest_of, with_newest_before
+
+NEWEST = "newest timestamp"
+
+
+def names(schema: str) -> list[str]:
+    """The column names of a schema such as ``a int, b string``."""
+    return [column.split()[0] for column in schema.split(", ") if column]
 
 
 def tumbling_window_aggregate(
-    events: DataFrame,
-    event_time: str,
+    output: str,
+    events_of: Callable[[DataFrame], DataFrame],
     keys: Sequence[str],
     window: str,
     delay: str,
-    aggregations: Sequence[Column],
-) -> DataFrame:
-    """Aggregate ``events`` per tumbling ``window`` of ``event_time`` (an instant) and ``keys``.
-
-    The watermark trails the latest event time by ``delay``; rows of windows that ended at
-    or before it are dropped and those windows leave the state, so state stays bounded
-    however long the stream runs. ``window_start`` and ``window_end`` come out as the UTC
-    wall-clock times of the window, zone-less.
+    sums: Mapping[str, Column],
+) -> Callable[[DataFrame, int], None]:
+    """A function for ``foreachBatch`` that adds up events per tumbling ``window`` and ``keys`` under ``output``.
+
+    ``events_of`` makes events of a batch, with their ``event_time`` (an instant) and ``delivery``. The watermark
+    of a file trails the latest event time in files before it by ``delay``; rows of windows that ended at
+    or before it are dropped. ``sums`` are counts and sums, which each batch writes for its own rows
+    (again if it is repeated) and :func:`read_windows` adds up. All that a batch needs of the past is
+    the latest event time, however long the stream runs.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = events_of(batch).where("event_time is not null")
+        past = read_left(spark, output, batch_id, "newest", NEWEST)
+        judged = with_newest_before(events, "event_time", past).withColumn("_w", F.window("event_time", window))
+        on_time = judged.where(F.coalesce(F.col("_w.end") > F.col("newest_before") - F.expr(f"interval {delay}"), F.lit(True)))
+        added = on_time.groupBy("_w", *keys).agg(*[total.alias(name) for name, total in sums.items()])
+        added.select(
+            instant_to_ntz("_w.start").alias("window_start"), instant_to_ntz("_w.end").alias("window_end"), *keys, *sums
+        ).write.mode("overwrite").parquet(f"{output}/windows/batch_id={batch_id}")
+        newest_of(events, "event_time", past).write.mode("overwrite").parquet(f"{slot(output, batch_id)}/newest")
+
+    return update
+
+
+def read_windows(spark: SparkSession, output: str, keys: str, sums: str) -> DataFrame:
+    """The current sums of every window, open ones included, by ``window_start``, ``window_end`` and ``keys``.
+
+    ``keys`` and ``sums`` name the columns with their types.
     """
-    grouped = (
-        events.withWatermark(event_time, delay)
-        .groupBy(F.window(event_time, window).alias("_w"), *keys)
-        .agg(*aggregations)
-    )
-    measures = [c for c in grouped.columns if c != "_w" and c not in keys]
-    return grouped.select(
-        instant_to_ntz("_w.start").alias("window_start"),
-        instant_to_ntz("_w.end").alias("window_end"),
-        *keys,
-        *measures,
-    )
+    schema = ", ".join(filter(None, ["window_start timestamp_ntz, window_end timestamp_ntz", keys, sums]))
+    added = read_written(spark, f"{output}/windows", schema)
+    return added.groupBy("window_start", "window_end", *names(keys)).agg(*[F.sum(name).alias(name) for name in names(sums)])
