@@ -41,3 +41,10 @@ def test_hourly_bikes(spark, scratch, polls, files):
     stations.run_hourly_bikes_stream(spark, polls, f"{scratch}/checkpoint", f"{scratch}/out", files)
     found = {(r.window_start.hour, r.station_id): (r.reports, r.mean_bikes) for r in stations.read_hourly_bikes(spark, f"{scratch}/out").collect()}
     assert found == {(12, 1): (1, 4.0), (12, 2): (1, 6.0), (14, 1): (2, 8.0), (14, 2): (1, 2.0)}
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_reports_once(spark, scratch, polls, files):
+    stations.run_dedup_stream(spark, polls, f"{scratch}/checkpoint", f"{scratch}/out", files)
+    found = sorted((r.station_id, r.last_reported - HOUR) for r in stations.read_deduplicated(spark, f"{scratch}/out").collect())
+    assert found == [(1, 60), (1, 7_200), (2, 120), (2, 7_260)]
