@@ -48,3 +48,10 @@ def test_reports_once(spark, scratch, polls, files):
     stations.run_dedup_stream(spark, polls, f"{scratch}/checkpoint", f"{scratch}/out", files)
     found = sorted((r.station_id, r.last_reported - HOUR) for r in stations.read_deduplicated(spark, f"{scratch}/out").collect())
     assert found == [(1, 60), (1, 7_200), (2, 120), (2, 7_260)]
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_live_tables(spark, scratch, polls, files):
+    live.run_live_stream(spark, polls, f"{scratch}/checkpoint", f"{scratch}/out", files)
+    found = {r.table_name: (r.row_count, r.reports) for r in live.live_table_sizes(spark, f"{scratch}/out").collect()}
+    assert found == {"quarantine": (0, 0), "latest": (2, 2), "open_hours": (2, 3), "closed_hours": (2, 2)}
