@@ -55,3 +55,12 @@ def test_live_tables(spark, scratch, polls, files):
     live.run_live_stream(spark, polls, f"{scratch}/checkpoint", f"{scratch}/out", files)
     found = {r.table_name: (r.row_count, r.reports) for r in live.live_table_sizes(spark, f"{scratch}/out").collect()}
     assert found == {"quarantine": (0, 0), "latest": (2, 2), "open_hours": (2, 3), "closed_hours": (2, 2)}
+
+
+def test_small_polls_share_a_batch(spark, scratch, polls):
+    info = spark.createDataFrame([(1, "Made-up Square", 20)], "station_id bigint, name string, capacity int")
+    for _ in range(2):
+        stations.run_enrich_stream(spark, polls, info, f"{scratch}/checkpoint", f"{scratch}/out")
+    found = sorted((r.station_id, r.num_bikes_available, r.name) for r in stations.read_enriched(spark, f"{scratch}/out").collect())
+    assert found == sorted((s, n, "Made-up Square" if s == 1 else None) for reports in POLLS for s, _, n in reports)
+    assert batches(scratch) == 1
