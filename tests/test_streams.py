@@ -64,3 +64,21 @@ def test_small_polls_share_a_batch(spark, scratch, polls):
     found = sorted((r.station_id, r.num_bikes_available, r.name) for r in stations.read_enriched(spark, f"{scratch}/out").collect())
     assert found == sorted((s, n, "Made-up Square" if s == 1 else None) for reports in POLLS for s, _, n in reports)
     assert batches(scratch) == 1
+
+
+def trip_file(spark, folder: str, place: int, *pickups: datetime) -> None:
+    """One file of made-up trips that cost 10 each."""
+    rows = spark.createDataFrame([(pickup, 10.0) for pickup in pickups], "tpep_pickup_datetime timestamp_ntz, total_amount double").coalesce(1)
+    known = {"tpep_pickup_datetime", "total_amount"}
+    rows.selectExpr(*[f.name if f.name in known else f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in schemas.TRIPS]).write.parquet(f"{folder}/{place}")
+    for name in os.listdir(f"{folder}/{place}"):
+        os.utime(f"{folder}/{place}/{name}", (HOUR + place, HOUR + place))
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_hourly_trips(spark, scratch, files):
+    for place, hour in enumerate((8, 12, 9)):
+        trip_file(spark, f"{scratch}/in", place, datetime(2025, 3, 3, hour, 30), datetime(2025, 3, 3, 12, 5))
+    trips.run_hourly_trip_stream(spark, f"{scratch}/in", f"{scratch}/checkpoint", f"{scratch}/out", files)
+    found = {r.window_start.hour: (r.trips, r.revenue) for r in trips.read_hourly_trip_counts(spark, f"{scratch}/out").collect()}
+    assert found == {8: (1, 10.0), 12: (4, 40.0)}
