@@ -82,3 +82,13 @@ def test_hourly_trips(spark, scratch, files):
     trips.run_hourly_trip_stream(spark, f"{scratch}/in", f"{scratch}/checkpoint", f"{scratch}/out", files)
     found = {r.window_start.hour: (r.trips, r.revenue) for r in trips.read_hourly_trip_counts(spark, f"{scratch}/out").collect()}
     assert found == {8: (1, 10.0), 12: (4, 40.0)}
+
+
+def test_trips_after_a_restart(spark, scratch):
+    """The watermark outlives the stop: the trip at 9 comes too late for it."""
+    for arriving in ((8, 12), (9, 13)):
+        for hour in arriving:
+            trip_file(spark, f"{scratch}/in", hour if hour != 9 else 14, datetime(2025, 3, 3, hour, 30))
+        trips.run_hourly_trip_stream(spark, f"{scratch}/in", f"{scratch}/checkpoint", f"{scratch}/out")
+    assert {r.window_start.hour: r.trips for r in trips.read_hourly_trip_counts(spark, f"{scratch}/out").collect()} == {8: 1, 12: 1, 13: 1}
+    assert batches(scratch) == 2
