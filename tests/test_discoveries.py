@@ -22,6 +22,7 @@ from strata.plans.ratings import clean_movies, clean_ratings
 from strata.sources import schemas
 from strata.sources.files import load_checked_csv, read_table
 from tests.oracle import assert_same_rows, duck
+from tests.plans import plan_text
 
 
 @pytest.mark.parametrize("active_from", [1, 4, 1000])
@@ -99,6 +100,14 @@ def test_black_spots_of_the_table(spark, tables):
     assert {r[0]: tuple(r)[1:] for r in run_accident_black_spots(spark, tables).collect()} == plain_spots(accidents, harm)
 
 
+def test_black_spots_broadcast_no_table(spark):
+    """All tables grow with the accidents, so none may pass through the driver."""
+    chars = spark.range(40).selectExpr("id num_acc", "48 + (id % 4) * 0.001 latitude", "2 + floor(id / 10) * 0.1 longitude")
+    spots = black_spots(chars, spark.range(40).selectExpr("id num_acc", "2 grav"))
+    assert sum(r.accidents for r in spots.collect()) == 40
+    assert "Broadcast" not in plan_text(spots)
+
+
 def test_long_chains_are_one_group(spark):
     links = spark.range(200).selectExpr("id a", "id + 1 b").where("a != 99")
     found = connected_groups(spark.range(203).withColumnRenamed("id", "node"), links).groupBy("group").count().collect()
