@@ -6,6 +6,9 @@ finds what the batch before it left, and gives the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,6 +18,16 @@ def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def kept(table: DataFrame) -> Iterator[DataFrame]:
+    """``table``, computed once for all uses inside the ``with`` block."""
+    table = table.persist()
+    try:
+        yield table
+    finally:
+        table.unpersist()
+
+
 def slot(output: str, batch_id: int) -> str:
     """The folder for what batch ``batch_id`` leaves to the next."""
     return f"{output}/state/{batch_id % 2}"

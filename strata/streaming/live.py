@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from strata.functions.expressions import epoch_seconds_to_instant, instant_to_ntz
 from strata.plans.stations import USABLE, flatten_station_status, unusable_reports
 from strata.streaming.control import read_left, read_written, run_to_end, slot
-from strata.streaming.lateness import with_newest_before
+from strata.streaming.lateness import newest_by_file, with_newest_before
 from strata.streaming.stations import DELAY, POLLS_PER_BATCH, status_file_stream
 
 HOUR = 3_600
@@ -61,7 +61,7 @@ def live_tables(output: str) -> Callable[[DataFrame, int], None]:
 
         closed_now = _newest(read_written(spark, f"{own}/latest", LATEST)) - DELAY
         hour = F.floor(F.col("last_reported") / HOUR) * HOUR
-        judged = with_newest_before(usable, "last_reported", known.agg(F.max("last_reported").alias("newest")))
+        judged = with_newest_before(usable, newest_by_file(usable, "last_reported"), known.agg(F.max("last_reported").alias("newest")))
         new = judged.withColumn("hour", hour).where(F.col("hour") + HOUR > F.coalesce("newest_before", F.lit(0)) - DELAY)
         hours = (
             new.select("station_id", "hour", F.lit(1).alias("reports"), F.col("num_bikes_available").alias("bikes"))

@@ -22,8 +22,8 @@ from strata.functions.expressions import epoch_seconds_to_instant, safe_ratio
 from strata.operators.dedup import smallest_per_key
 from strata.plans.stations import flatten_station_status
 from strata.sources import schemas
-from strata.streaming.control import read_left, read_written, run_to_end, slot
-from strata.streaming.lateness import delivery, newest_of, with_newest_before
+from strata.streaming.control import kept, read_left, read_written, run_to_end, slot
+from strata.streaming.lateness import delivery, newest_by_file, newest_of, with_newest_before
 from strata.streaming.windows import names, read_windows, tumbling_window_aggregate
 
 WATERMARK = "30 minutes"
@@ -97,19 +97,21 @@ def deduplicated_reports(output: str) -> Callable[[DataFrame, int], None]:
 
     def update(polls: DataFrame, batch_id: int) -> None:
         spark = polls.sparkSession
-        reports = flatten_station_status(polls, "delivery").select("delivery", *names(REPORTS))
         past = read_left(spark, output, batch_id, "newest", "newest bigint")
         known = read_left(spark, output, batch_id, "recent", REPORT_KEYS)
 
-        judged = with_newest_before(reports, "last_reported", past)
-        on_time = judged.where(F.coalesce(F.col("last_reported") >= F.col("newest_before") - DELAY, F.lit(True))).drop("newest_before")
-        once = smallest_per_key(on_time, ["station_id", "last_reported"], ["delivery"]).drop("delivery")
-        seen = once["station_id"].eqNullSafe(known["station_id"]) & once["last_reported"].eqNullSafe(known["last_reported"])
         own = f"{output}/reports/batch_id={batch_id}"
-        once.join(known, seen, "left_anti").write.mode("overwrite").parquet(own)
-
         newest = f"{slot(output, batch_id)}/newest"
-        newest_of(reports, "last_reported", past).write.mode("overwrite").parquet(newest)
+        # The polls' JSON is parsed once.
+        with kept(flatten_station_status(polls, "delivery").select("delivery", *names(REPORTS))) as reports:
+            by_file = newest_by_file(reports, "last_reported")
+            judged = with_newest_before(reports, by_file, past)
+            on_time = judged.where(F.coalesce(F.col("last_reported") >= F.col("newest_before") - DELAY, F.lit(True))).drop("newest_before")
+            once = smallest_per_key(on_time, ["station_id", "last_reported"], ["delivery"]).drop("delivery")
+            seen = once["station_id"].eqNullSafe(known["station_id"]) & once["last_reported"].eqNullSafe(known["last_reported"])
+            once.join(known, seen, "left_anti").write.mode("overwrite").parquet(own)
+            newest_of(by_file, past).write.mode("overwrite").parquet(newest)
+
         keys = spark.read.schema(REPORT_KEYS).parquet(own).unionByName(known)
         young = F.coalesce(F.col("last_reported") >= F.col("newest") - DELAY, F.lit(True))
         recent = keys.crossJoin(F.broadcast(spark.read.schema("newest bigint").parquet(newest))).where(young).drop("newest")
