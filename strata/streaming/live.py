@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.expressions import epoch_seconds_to_instant, instant_to_ntz
 from strata.plans.stations import USABLE, flatten_station_status, unusable_reports
-from strata.streaming.control import read_left, read_written, run_to_end, slot
+from strata.streaming.control import kept, read_left, read_written, run_to_end, slot
 from strata.streaming.lateness import newest_by_file, with_newest_before
 from strata.streaming.stations import DELAY, POLLS_PER_BATCH, status_file_stream
+from strata.streaming.windows import names
 
 HOUR = 3_600
 LATEST = "station_id bigint, last_reported bigint, num_bikes_available int, num_docks_available int, batch_id bigint"
@@ -40,8 +41,12 @@ def live_tables(output: str) -> Callable[[DataFrame, int], None]:
     """A function for ``foreachBatch`` that updates the tables under ``output`` with a batch of polls."""
 
     def update(polls: DataFrame, batch_id: int) -> None:
-        spark = polls.sparkSession
-        reports = flatten_station_status(polls, "delivery")
+        # The polls' JSON is parsed once for all tables.
+        with kept(flatten_station_status(polls, "delivery").select("delivery", *names(QUARANTINE))) as reports:
+            update_tables(reports, batch_id)
+
+    def update_tables(reports: DataFrame, batch_id: int) -> None:
+        spark = reports.sparkSession
         own = slot(output, batch_id)
         known = read_left(spark, output, batch_id, "latest", LATEST)
         counted = read_left(spark, output, batch_id, "open_hours", HOURS)
@@ -50,8 +55,7 @@ def live_tables(output: str) -> Callable[[DataFrame, int], None]:
             """Write ``table`` in one folder per value of ``by``; a repeated batch replaces its own."""
             table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(f"{output}/{name}")
 
-        refused = unusable_reports(reports).select(*[column.split()[0] for column in QUARANTINE.split(", ")])
-        put(refused.withColumn("batch_id", F.lit(batch_id)), "quarantine", "batch_id")
+        put(unusable_reports(reports).drop("delivery").withColumn("batch_id", F.lit(batch_id)), "quarantine", "batch_id")
 
         usable = reports.where(USABLE)
         row = ["last_reported", "num_bikes_available", "num_docks_available"]

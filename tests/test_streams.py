@@ -7,9 +7,11 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.sources import schemas
 from strata.streaming import live, stations, trips
+from strata.streaming.control import run_to_end
 
 HOUR = 1_741_003_200
 #: Made-up polls of (station, report time, bikes). The second moves the watermark past the first hour, so the third
@@ -66,6 +68,21 @@ def test_small_polls_share_a_batch(spark, scratch, polls):
     assert batches(scratch) == 1
 
 
+def test_polls_are_parsed_once(spark, scratch, polls):
+    """However many tables a batch updates."""
+    read = spark.sparkContext.accumulator(0)
+
+    def parsed(number: int) -> bool:
+        read.add(1)
+        return True
+
+    marked = stations.status_file_stream(spark, polls).where(F.udf(parsed, "boolean")("last_updated"))
+    for name, update in (("live", live.live_tables), ("once", stations.deduplicated_reports)):
+        before = read.value
+        run_to_end(marked.writeStream.foreachBatch(update(f"{scratch}/{name}")), f"{scratch}/{name}-checkpoint")
+        assert read.value - before == len(POLLS)
+
+
 def trip_file(spark, folder: str, place: int, *pickups: datetime) -> None:
     """One file of made-up trips that cost 10 each."""
     rows = spark.createDataFrame([(pickup, 10.0) for pickup in pickups], "tpep_pickup_datetime timestamp_ntz, total_amount double").coalesce(1)
