@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.expressions import instant_to_ntz
-from strata.streaming.control import read_left, read_written, slot
+from strata.streaming.control import kept, read_left, read_written, slot
 from strata.streaming.lateness import newest_by_file, newest_of, with_newest_before
 
 NEWEST = "newest timestamp"
@@ -40,14 +40,15 @@ def tumbling_window_aggregate(
         spark = batch.sparkSession
         events = events_of(batch).where("event_time is not null")
         past = read_left(spark, output, batch_id, "newest", NEWEST)
-        by_file = newest_by_file(events, "event_time")
-        judged = with_newest_before(events, by_file, past).withColumn("_w", F.window("event_time", window))
-        on_time = judged.where(F.coalesce(F.col("_w.end") > F.col("newest_before") - F.expr(f"interval {delay}"), F.lit(True)))
-        added = on_time.groupBy("_w", *keys).agg(*[total.alias(name) for name, total in sums.items()])
-        added.select(
-            instant_to_ntz("_w.start").alias("window_start"), instant_to_ntz("_w.end").alias("window_end"), *keys, *sums
-        ).write.mode("overwrite").parquet(f"{output}/windows/batch_id={batch_id}")
-        newest_of(by_file, past).write.mode("overwrite").parquet(f"{slot(output, batch_id)}/newest")
+        # One row per file.
+        with kept(newest_by_file(events, "event_time").coalesce(1)) as by_file:
+            judged = with_newest_before(events, by_file, past).withColumn("_w", F.window("event_time", window))
+            on_time = judged.where(F.coalesce(F.col("_w.end") > F.col("newest_before") - F.expr(f"interval {delay}"), F.lit(True)))
+            added = on_time.groupBy("_w", *keys).agg(*[total.alias(name) for name, total in sums.items()])
+            added.select(
+                instant_to_ntz("_w.start").alias("window_start"), instant_to_ntz("_w.end").alias("window_end"), *keys, *sums
+            ).write.mode("overwrite").parquet(f"{output}/windows/batch_id={batch_id}")
+            newest_of(by_file, past).write.mode("overwrite").parquet(f"{slot(output, batch_id)}/newest")
 
     return update
 
