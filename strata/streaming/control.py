@@ -13,9 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Start ``writer`` on ``checkpoint``, process all input available now, and stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+#: Tasks that look up the files of a micro-batch. Spark would start one for each file.
+LISTING_TASKS = 16
+
+
+def run_to_end(writer: DataStreamWriter, checkpoint: str, spark: SparkSession | None = None) -> None:
+    """Start ``writer`` on ``checkpoint``, process all input available now, and stop.
+
+    ``spark`` is the session that reads the stream; without it, the active one.
+    """
+    conf, key = (spark or SparkSession.active()).conf, "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = conf.get(key)
+    conf.set(key, LISTING_TASKS)
+    try:
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    finally:
+        conf.set(key, before)
 
 
 @contextmanager

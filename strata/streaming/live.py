@@ -83,7 +83,7 @@ def live_tables(output: str) -> Callable[[DataFrame, int], None]:
 def run_live_stream(spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = POLLS_PER_BATCH) -> None:
     """Update the live tables with all polls that have arrived under ``source`` since the last run."""
     stream = status_file_stream(spark, source, files_per_batch)
-    run_to_end(stream.writeStream.foreachBatch(live_tables(output)), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(live_tables(output)), checkpoint, spark)
 
 
 def read_live_tables(spark: SparkSession, output: str) -> dict[str, DataFrame]:

@@ -61,7 +61,7 @@ def run_enrich_stream(
 ) -> None:
     """Append every flattened, enriched report of the available polls to ``output``."""
     stream = enriched_reports(status_file_stream(spark, source, files_per_batch), info)
-    run_to_end(stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
+    run_to_end(stream.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint, spark)
 
 
 def read_enriched(spark: SparkSession, output: str) -> DataFrame:
@@ -79,7 +79,7 @@ def run_hourly_bikes_stream(
     bikes = F.col("num_bikes_available")
     sums = {"reports": F.count(F.lit(1)), "known": F.count(bikes), "bikes": F.sum(bikes)}
     add = tumbling_window_aggregate(output, _events, ["station_id"], WINDOW, WATERMARK, sums)
-    run_to_end(status_file_stream(spark, source, files_per_batch).writeStream.foreachBatch(add), checkpoint)
+    run_to_end(status_file_stream(spark, source, files_per_batch).writeStream.foreachBatch(add), checkpoint, spark)
 
 
 def read_hourly_bikes(spark: SparkSession, output: str) -> DataFrame:
@@ -124,7 +124,7 @@ def run_dedup_stream(
     spark: SparkSession, source: str, checkpoint: str, output: str, files_per_batch: int = POLLS_PER_BATCH
 ) -> None:
     stream = status_file_stream(spark, source, files_per_batch)
-    run_to_end(stream.writeStream.foreachBatch(deduplicated_reports(output)), checkpoint)
+    run_to_end(stream.writeStream.foreachBatch(deduplicated_reports(output)), checkpoint, spark)
 
 
 def read_deduplicated(spark: SparkSession, output: str) -> DataFrame:

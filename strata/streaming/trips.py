@@ -49,7 +49,7 @@ def run_hourly_trip_stream(
     """Process every trip file available under ``source`` and stop."""
     sums = {"trips": F.count(F.lit(1)), "revenue": F.sum("total_amount").cast("double")}
     count = tumbling_window_aggregate(output, pickups, [], WINDOW, WATERMARK, sums)
-    run_to_end(trip_file_stream(spark, source, files_per_batch).writeStream.foreachBatch(count), checkpoint)
+    run_to_end(trip_file_stream(spark, source, files_per_batch).writeStream.foreachBatch(count), checkpoint, spark)
 
 
 def read_hourly_trip_counts(spark: SparkSession, output: str) -> DataFrame:

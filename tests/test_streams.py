@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.sources import schemas
 from strata.streaming import live, stations, trips
-from strata.streaming.control import run_to_end
+from strata.streaming.control import LISTING_TASKS, run_to_end
 
 HOUR = 1_741_003_200
 #: Made-up polls of (station, report time, bikes). The second moves the watermark past the first hour, so the third
@@ -83,6 +83,15 @@ def test_polls_are_parsed_once(spark, scratch, polls):
         assert read.value - before == len(POLLS)
 
 
+def test_few_tasks_look_up_the_files_of_a_batch(spark, scratch, polls):
+    """And other queries of the session keep their setting."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, during = spark.conf.get(key), []
+    stream = stations.status_file_stream(spark, polls).writeStream
+    run_to_end(stream.foreachBatch(lambda batch, _: during.append(int(spark.conf.get(key)))), f"{scratch}/checkpoint", spark)
+    assert during == [LISTING_TASKS] and spark.conf.get(key) == before
+
+
 def trip_file(spark, folder: str, place: int, *pickups: datetime) -> None:
     """One file of made-up trips that cost 10 each."""
     rows = spark.createDataFrame([(pickup, 10.0) for pickup in pickups], "tpep_pickup_datetime timestamp_ntz, total_amount double").coalesce(1)
