@@ -38,14 +38,14 @@ def tumbling_window_aggregate(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = events_of(batch).where("event_time is not null")
         past = read_left(spark, output, batch_id, "newest", NEWEST)
-        # One row per file.
-        with kept(newest_by_file(events, "event_time").coalesce(1)) as by_file:
-            judged = with_newest_before(events, by_file, past).withColumn("_w", F.window("event_time", window))
+        events = events_of(batch).where("event_time is not null").withColumn("_w", F.window("event_time", window))
+        # Rows of one file and window are late together, so they are added up first and the files read once.
+        added = events.groupBy("delivery", "_w", *keys).agg(F.max("event_time").alias("_newest"), *[total.alias(name) for name, total in sums.items()])
+        with kept(added) as by_window, kept(newest_by_file(by_window, "_newest").coalesce(1)) as by_file:
+            judged = with_newest_before(by_window, by_file, past)
             on_time = judged.where(F.coalesce(F.col("_w.end") > F.col("newest_before") - F.expr(f"interval {delay}"), F.lit(True)))
-            added = on_time.groupBy("_w", *keys).agg(*[total.alias(name) for name, total in sums.items()])
-            added.select(
+            on_time.groupBy("_w", *keys).agg(*[F.sum(name).alias(name) for name in sums]).select(
                 instant_to_ntz("_w.start").alias("window_start"), instant_to_ntz("_w.end").alias("window_end"), *keys, *sums
             ).write.mode("overwrite").parquet(f"{output}/windows/batch_id={batch_id}")
             newest_of(by_file, past).write.mode("overwrite").parquet(f"{slot(output, batch_id)}/newest")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.sources import schemas
 from strata.streaming import live, stations, trips
 from strata.streaming.control import LISTING_TASKS, run_to_end
+from strata.streaming.windows import read_windows, tumbling_window_aggregate
 
 HOUR = 1_741_003_200
 #: Made-up polls of (station, report time, bikes). The second moves the watermark past the first hour, so the third
@@ -92,6 +93,22 @@ def test_few_tasks_look_up_the_files_of_a_batch(spark, scratch, polls):
     assert during == [LISTING_TASKS] and spark.conf.get(key) == before
 
 
+def test_files_are_read_once_for_sums_per_window(spark, scratch, polls):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(time: int) -> int:
+        read.add(1)
+        return time
+
+    def events(batch):
+        return batch.select("delivery", F.timestamp_seconds(F.udf(counted, "bigint")("last_updated")).alias("event_time"))
+
+    add = tumbling_window_aggregate(f"{scratch}/out", events, [], "1 hour", "1 hour", {"polls": F.count(F.lit(1))})
+    run_to_end(stations.status_file_stream(spark, polls).writeStream.foreachBatch(add), f"{scratch}/checkpoint")
+    assert [row.polls for row in read_windows(spark, f"{scratch}/out", "", "polls bigint").collect()] == [len(POLLS)]
+    assert read.value == len(POLLS)
+
+
 def trip_file(spark, folder: str, place: int, *pickups: datetime) -> None:
     """One file of made-up trips that cost 10 each."""
     rows = spark.createDataFrame([(pickup, 10.0) for pickup in pickups], "tpep_pickup_datetime timestamp_ntz, total_amount double").coalesce(1)
