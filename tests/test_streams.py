@@ -96,12 +96,12 @@ def test_few_tasks_look_up_the_files_of_a_batch(spark, scratch, polls):
 def test_files_are_read_once_for_sums_per_window(spark, scratch, polls):
     read = spark.sparkContext.accumulator(0)
 
-    def counted(time: int) -> int:
+    def counted(number: int) -> bool:
         read.add(1)
-        return time
+        return True
 
     def events(batch):
-        return batch.select("delivery", F.timestamp_seconds(F.udf(counted, "bigint")("last_updated")).alias("event_time"))
+        return batch.where(F.udf(counted, "boolean")("last_updated")).select("delivery", F.timestamp_seconds("last_updated").alias("event_time"))
 
     add = tumbling_window_aggregate(f"{scratch}/out", events, [], "1 hour", "1 hour", {"polls": F.count(F.lit(1))})
     run_to_end(stations.status_file_stream(spark, polls).writeStream.foreachBatch(add), f"{scratch}/checkpoint")
