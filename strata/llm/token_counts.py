@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import math
 import os
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from strata.llm.vocabulary import WordMemory
 
 #: Texts whose words are looked up together.
 TEXTS_AT_A_TIME = 2_000
-#: Scores are fitted to one text in so many, in so many rounds.
-SAMPLE_ONE_IN, ROUNDS = 100, 4
+#: Rounds in which scores are fitted.
+ROUNDS = 4
 #: Tokens that the rank file's own frequencies count for when scores are fitted.
 PRIOR_TOKENS = 1_000
 
@@ -77,60 +79,124 @@ def counts_by_trie(words: Iterable[bytes], known: dict[bytes, float | None]) ->
     return found
 
 
-def expected_tokens(words: dict[bytes, int], scores: dict[bytes, float]) -> tuple[dict[bytes, float], float]:
-    """How often each token is expected in ``words`` (with their counts), and the log likelihood of these.
+class TokenTrie(NamedTuple):
+    """The trie of all tokens: ``child`` of each node by the next byte (0 if no token goes on so), and the place of the ``token`` that ends there, or -1."""
+
+    child: np.ndarray
+    token: np.ndarray
+
+
+def trie_nodes(tokens: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each node of the trie: the node before it, the byte that leads to it, and its token's place or -1."""
+    nodes, before, byte, places = {b"": 0}, [0], [0], [-1]
+    for place, token in enumerate(tokens):
+        node = 0
+        for end in range(1, len(token) + 1):
+            parent, node = node, nodes.setdefault(token[:end], len(nodes))
+            if node == len(before):
+                before.append(parent)
+                byte.append(token[end - 1])
+                places.append(-1)
+        places[node] = place
+    return np.array(before, np.int32), np.array(byte, np.uint8), np.array(places, np.int32)
+
+
+def token_trie(before: np.ndarray, byte: np.ndarray, token: np.ndarray) -> TokenTrie:
+    """The trie from its :func:`trie_nodes`, which are far smaller."""
+    child = np.zeros((len(before), 256), np.int32)
+    child[before[1:], byte[1:]] = np.arange(1, len(before))
+    return TokenTrie(child, token)
+
+
+def expected_by_place(words: Sequence[bytes], times: np.ndarray, trie: TokenTrie, scores: np.ndarray) -> tuple[np.ndarray, float]:
+    """How often each token is expected in ``words``, which occur ``times``, and the log likelihood of these.
 
-    All segmentations of a word count, each by its probability. Words are walked as in
-    ``counts_by_trie``; a node holds the log probability of the bytes so far and the share of it that
-    came through each last token.
+    All segmentations of a word count, each by its probability. All words advance together, byte by byte.
+    ``scores`` has the tokens' log probabilities.
     """
-    longest = max(map(len, scores), default=0)
-    branch: list[tuple[float, list]] = [(0.0, [])]
-    found: defaultdict[bytes, float] = defaultdict(float)
-    likelihood, before = 0.0, b""
-    for word in sorted(words):
-        del branch[len(os.path.commonprefix((before, word))) + 1 :]
-        for end in range(len(branch), len(word) + 1):
-            last = [(start, word[start:end]) for start in range(max(0, end - longest), end) if word[start:end] in scores]
-            through = [branch[start][0] + scores[token] for start, token in last]
-            best = max(through)
-            total = best + math.log(sum(math.exp(score - best) for score in through))
-            branch.append((total, [(*span, math.exp(score - total)) for span, score in zip(last, through, strict=True)]))
-        cuts = [0.0] * len(word) + [float(words[word])]
-        for end in range(len(word), 0, -1):
-            for start, token, share in branch[end][1]:
-                found[token] += cuts[end] * share
-                cuts[start] += cuts[end] * share
-        likelihood += words[word] * branch[-1][0]
-        before = word
-    return found, likelihood
+    if not len(words):
+        return np.zeros(len(scores)), 0.0
+    data = np.frombuffer(b"".join(words), np.uint8)
+    bounds = np.concatenate([[0], np.cumsum([len(word) for word in words], dtype=np.int64)])
+    word = np.repeat(np.arange(len(words)), np.diff(bounds))
+    if (trie.token[trie.child[0, data]] < 0).any():
+        raise ValueError("the vocabulary must hold every single byte")
+    # Where each token occurs: its first byte, its length and its place.
+    begun, node, length, spans = np.arange(len(data)), np.zeros(len(data), np.int32), 0, []
+    while len(begun):
+        node = trie.child[node, data[begun + length]]
+        length += 1
+        whole = trie.token[node] >= 0
+        spans.append((begun[whole], np.full(whole.sum(), length), trie.token[node[whole]]))
+        on = (node > 0) & (begun + length < bounds[word[begun] + 1])
+        begun, node = begun[on], node[on]
+    first, size, token = map(np.concatenate, zip(*spans, strict=True))
+    # A word of n bytes has n + 1 cuts.
+    start = first + word[first]
+    depth = first - bounds[word[first]] + size
+    order = np.argsort(depth * (len(data) + len(words)) + start + size)
+    start, end, depth, token = start[order], (start + size)[order], depth[order], token[order]
+    groups = np.flatnonzero(np.diff(end, prepend=-1))
+    steps = np.searchsorted(depth, np.arange(1, depth.max(initial=0) + 2))
+    reached, share = np.zeros(len(data) + len(words)), np.zeros(len(end))
+    for low, high in pairwise(steps):
+        at = groups[slice(*np.searchsorted(groups, (low, high)))] - low
+        through = reached[start[low:high]] + scores[token[low:high]]
+        best = np.maximum.reduceat(through, at)
+        weight = np.exp(through - np.repeat(best, np.diff(at, append=high - low)))
+        total = np.add.reduceat(weight, at)
+        reached[end[low:high][at]] = best + np.log(total)
+        share[low:high] = weight / np.repeat(total, np.diff(at, append=high - low))
+    last = bounds[1:] + np.arange(len(words))
+    cuts = np.zeros(len(reached))
+    cuts[last] = times
+    for low, high in reversed(list(pairwise(steps))):
+        share[low:high] *= cuts[end[low:high]]
+        # Tokens that end at the same depth begin at different cuts.
+        cuts[start[low:high]] += share[low:high]
+    return np.bincount(token, share, minlength=len(scores)), float(times @ reached[last])
+
+
+def expected_tokens(words: dict[bytes, int], scores: dict[bytes, float]) -> tuple[dict[bytes, float], float]:
+    """:func:`expected_by_place` with tokens by name; those that cannot occur are left out."""
+    found, likelihood = expected_by_place(list(words), np.array(list(words.values()), float), token_trie(*trie_nodes(scores)), np.array(list(scores.values())))
+    return {token: n for token, n in zip(scores, found.tolist(), strict=True) if n}, likelihood
+
+
+@lru_cache(maxsize=1)
+def _trie(nodes: Broadcast) -> TokenTrie:
+    return token_trie(*nodes.value)
 
 
-def fit_scores(docs: DataFrame, scores: dict[bytes, float], one_in: int = SAMPLE_ONE_IN, rounds: int = ROUNDS) -> dict[bytes, float]:
+def fit_scores(docs: DataFrame, scores: dict[bytes, float], one_in: int = 1, rounds: int = ROUNDS) -> dict[bytes, float]:
     """``scores`` fitted to the texts of ``docs`` by expectation maximisation.
 
-    One text in ``one_in`` takes part, chosen by its hash, so the sample grows with the corpus. Each round
-    brings one number per token to the driver. The given scores weigh as much as ``PRIOR_TOKENS``
-    tokens, so that no token becomes impossible; without any text in the sample they stay as they are.
+    All texts take part, each distinct word once with its count; with ``one_in``, one text in so many, chosen by
+    its hash. Each round brings one number per token to the driver. The given scores weigh as much as
+    ``PRIOR_TOKENS`` tokens, so that no token becomes impossible; without any text they stay as they are.
     """
     word = F.explode(F.split("text", " ")).alias("word")
-    sample = docs.where((F.length("text") > 0) & (F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0))
-    # In order, so that words with equal beginnings come to the same task.
-    words = stored(sample.select(word).groupBy("word").count().orderBy("word"), "sampled-words")
-    prior = scores
+    chosen = docs.where((F.length("text") > 0) & (F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0))
+    words = stored(chosen.select(word).groupBy("word").count(), "counted-words")
+    context = docs.sparkSession.sparkContext
+    nodes = context.broadcast(trie_nodes(scores))
+    prior = PRIOR_TOKENS * np.exp(np.array(list(scores.values())))
+    fitted = np.array(list(scores.values()))
     for _ in range(rounds):
-        known = docs.sparkSession.sparkContext.broadcast(scores)
+        known = context.broadcast(fitted)
 
         def expect(batch):
-            counted = zip(batch.column("word").to_pylist(), batch.column("count").to_pylist(), strict=True)
-            found, _ = expected_tokens({b" " + word.encode(): n for word, n in counted}, known.value)
-            yield {"token": list(found), "expected": list(found.values())}
-
-        rows = map_batches(words, expect, "token binary, expected double").groupBy("token").agg(F.sum("expected")).collect()
-        expected = {bytes(token): n for token, n in rows}
-        total = math.log(sum(expected.values()) + PRIOR_TOKENS)
-        scores = {token: math.log(expected.get(token, 0.0) + PRIOR_TOKENS * math.exp(score)) - total for token, score in prior.items()}
-    return scores
+            spaced = [b" " + word.encode() for word in batch.column("word").to_pylist()]
+            found, _ = expected_by_place(spaced, batch.column("count").to_numpy().astype(float), _trie(nodes), known.value)
+            places = np.flatnonzero(found)
+            yield {"place": places, "expected": found[places]}
+
+        rows = map_batches(words, expect, "place bigint, expected double", _trie.cache_clear).groupBy("place").agg(F.sum("expected")).collect()
+        expected = np.zeros(len(prior))
+        for place, n in rows:
+            expected[place] = n
+        fitted = np.log(expected + prior) - math.log(expected.sum() + PRIOR_TOKENS)
+    return dict(zip(scores, fitted.tolist(), strict=True))
 
 
 @lru_cache(maxsize=1)

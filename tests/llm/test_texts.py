@@ -171,6 +171,14 @@ def test_fitted_token_scores_make_the_texts_likelier(spark, docs, texts):
     assert fit_scores(docs.where("false"), start) == pytest.approx(start)
 
 
+def test_every_text_shapes_the_scores(spark):
+    """A token that only one of many texts has gains by it."""
+    start = {bytes([i]): math.log(1 / 257) for i in range(256)} | {b" rare": math.log(1 / 257)}
+    texts = [(i, f"word{i}") for i in range(50)]
+    without, given = (fit_scores(spark.createDataFrame(rows, "doc_id bigint, text string"), start) for rows in (texts, [*texts, (50, "rare " * 500)]))
+    assert given[b" rare"] > without[b" rare"]
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, texts, tmp_path, encoding):
     from tokenizers import Tokenizer
