@@ -52,6 +52,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_rk_{k}" for k in keys])
 
 
+def _per_group_join(values: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``values`` with what ``groups`` says of each large group.
+
+    ``groups`` has a few rows per group of over ``SMALL_GROUP_FACTOR * accuracy`` values, so it is
+    sent to every task and the values stay where they are: dealt by key, a group would land in one task.
+    """
+    return null_safe_join(values, F.broadcast(groups), keys, how)
+
+
 def exact_percentiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -82,8 +91,8 @@ def exact_percentiles(
     # Only groups too large for one task's memory take the distributed path; their keys
     # are few: at most (rows / small_limit).
     large = sizes.where(F.col("_n") > small_limit).select(*keys)
-    small_part = _in_memory_percentiles(null_safe_join(vals, large, keys, how="left_anti"), keys, probs)
-    large_vals = null_safe_join(vals, large, keys, how="left_semi").checkpoint(eager=True)
+    small_part = _in_memory_percentiles(_per_group_join(vals, large, keys, how="left_anti"), keys, probs)
+    large_vals = _per_group_join(vals, large, keys, how="left_semi").checkpoint(eager=True)
     large_part = _banded_percentiles(large_vals, keys, probs, accuracy)
     return small_part.unionByName(large_part)
 
@@ -134,7 +143,7 @@ def _banded_percentiles(
     )
     # One row per group: stored once, so the sketch is not recomputed by each branch below.
     bounds = bounds.checkpoint(eager=True)
-    tagged = null_safe_join(vals, bounds, keys)
+    tagged = _per_group_join(vals, bounds, keys)
 
     # Each percentile needs two order statistics (floor and ceiling of its position); each
     # becomes a target "_t" of its own, with one rank "_rank" to find.
@@ -202,7 +211,7 @@ def _banded_percentiles(
             F.when(keep_all, F.lit(float("inf"))).otherwise(F.element_at("_g", i_hi + 1)).alias("_hi"),
         )
         window = window.checkpoint(eager=True)
-        placed = null_safe_join(candidates, window, tkeys)
+        placed = _per_group_join(candidates, window, tkeys)
         advanced = placed.groupBy(*tkeys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_add"))
         targets = (
             null_safe_join(targets, advanced, tkeys, how="left")
@@ -219,7 +228,7 @@ def _banded_percentiles(
     # Finish: a set holding one value answers directly; otherwise count the few values left.
     stats = candidates.groupBy(*tkeys).agg(F.min("_v").alias("_vmin"), F.max("_v").alias("_vmax"))
     uniform = stats.where(F.col("_vmin") == F.col("_vmax")).select(*tkeys, F.col("_vmin").alias("_value"))
-    mixed = null_safe_join(candidates, stats.where(F.col("_vmin") < F.col("_vmax")).select(*tkeys), tkeys)
+    mixed = _per_group_join(candidates, stats.where(F.col("_vmin") < F.col("_vmax")).select(*tkeys), tkeys)
     counted = mixed.groupBy(*tkeys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     upto = F.sum("_c").over(Window.partitionBy(*tkeys).orderBy("_v"))
     located = null_safe_join(counted.withColumn("_upto", upto), targets.select(*tkeys, "_below", "_rank"), tkeys)

@@ -70,3 +70,24 @@ def test_narrowing_stops_at_a_tie_block(spark):
     values = np.array([v for _, v in rows])
     assert got.median == pytest.approx(float(np.percentile(values, 50)), abs=1e-12)
     assert got.q1 == pytest.approx(float(np.percentile(values, 25)), abs=1e-12)
+
+
+def test_a_large_group_stays_spread_over_tasks(spark, monkeypatch):
+    from strata.operators import quantiles
+
+    seen = []
+
+    def spread(vals, *args):
+        seen.append(vals.select(F.spark_partition_id()).distinct().count())
+        return _banded_percentiles(vals, *args)
+
+    monkeypatch.setattr(quantiles, "_banded_percentiles", spread)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as if the tables were large
+    try:
+        df = spark.range(0, 20_001, numPartitions=8).select(F.lit("all").alias("g"), "id")
+        assert exact_percentiles(df, ["g"], "id", {"median": 0.5}, accuracy=100).first()["median"] == 10_000
+    finally:
+        spark.conf.set(key, before)
+    assert seen == [8]
