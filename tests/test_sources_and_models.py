@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +105,28 @@ def test_als_learns_planted_taste(spark):
 def test_als_holdout_on_tables(spark, tables_small):
     out = recommend.run_als_holdout_rmse(spark, tables_small).first()
     assert out.test_rows > 0 and np.isfinite(out.rmse)
+
+
+def test_recommendations_equal_brute_force_over_all_blocks(spark, monkeypatch):
+    # made-up factors, some of them 0
+    rng = np.random.default_rng(5)
+    users, movies = rng.normal(size=(70, 4)).round(3), rng.normal(size=(300, 4)).round(3) * rng.exponential(size=(300, 1)).round(3)
+    users[3] = 0
+    schema = "id int, features array<float>"
+    model = SimpleNamespace(
+        userFactors=spark.createDataFrame([(u, v.tolist()) for u, v in enumerate(users)], schema),
+        itemFactors=spark.createDataFrame([(1000 + m, v.tolist()) for m, v in enumerate(movies)], schema),
+    )
+    rated = {u: set((1000 + rng.choice(300, size=295 if u == 7 else 1 + u, replace=False)).tolist()) for u in range(70)}
+    ratings = spark.createDataFrame([(u, m) for u in rated for m in rated[u]], "user_id int, movie_id int")
+    for name, size in {"USER_BLOCK": 20, "MOVIE_BLOCK": 90, "USERS_AT_ONCE": 8}.items():
+        monkeypatch.setattr(recommend, name, size)
+    got = {}
+    for r in recommend.recommend_unseen(model, ratings, k=10, mean=3.0).orderBy("user_id", "slot").collect():
+        got.setdefault(r.user_id, []).append((r.slot, r.movie_id, r.score))
+    scores = 3 + users @ movies.T
+    for u in range(70):
+        best = sorted((-scores[u, m], 1000 + m) for m in range(300) if 1000 + m not in rated[u])[:10]
+        assert [slot for slot, _, _ in got[u]] == list(range(1, len(best) + 1))
+        assert [m for _, m, _ in got[u]] == [m for _, m in best]
+        assert np.allclose([s for _, _, s in got[u]], [-s for s, _ in best], atol=1e-4)
