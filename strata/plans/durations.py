@@ -45,7 +45,8 @@ def duration_errors(trips: DataFrame, test_start: str = TEST_START, seed: int =
             zone = train.groupBy(f"{side}_location_id").agg(
                 ((F.sum("minutes") + ZONE_PRIOR * mean) / (F.count(F.lit(1)) + ZONE_PRIOR)).alias(f"{side}_minutes")
             )
-            part = part.join(zone, f"{side}_location_id", "left").fillna(mean, [f"{side}_minutes"])
+            # One row per zone goes to every task; dealt by zone, the trips of a busy one would share a task.
+            part = part.join(F.broadcast(zone), f"{side}_location_id", "left").fillna(mean, [f"{side}_minutes"])
         return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(part)
 
     trees = GBTRegressor(labelCol="minutes", maxDepth=5, maxIter=20, stepSize=0.2, minInstancesPerNode=20, seed=seed)

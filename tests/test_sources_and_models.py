@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.bands import rating_band_variants
 from strata.plans import ratings as R
-from strata.plans import recommend
+from strata.plans import durations, recommend
 from strata.plans.trips import run_trips_format_conversion
 from strata.sources import ingest
 from strata.sources.files import read_table, write_csv
@@ -130,3 +130,31 @@ def test_recommendations_equal_brute_force_over_all_blocks(spark, monkeypatch):
         assert [slot for slot, _, _ in got[u]] == list(range(1, len(best) + 1))
         assert [m for _, m, _ in got[u]] == [m for _, m in best]
         assert np.allclose([s for _, _, s in got[u]], [-s for s, _ in best], atol=1e-4)
+
+
+def test_trips_of_a_busy_zone_are_learned_from_in_many_tasks(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, rows):
+        raise Seen(rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+
+    monkeypatch.setattr(durations.GBTRegressor, "fit", fit)
+    # made-up trips, nine in ten of them from and to zone 1
+    zone = F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id") % 50).cast("int")
+    start = F.timestamp_seconds(F.lit(1_735_700_000) + F.col("id")).cast("timestamp_ntz")
+    trips = spark.range(0, 8000, numPartitions=8).select(
+        start.alias("tpep_pickup_datetime"), (start + F.expr("interval 9 minutes")).alias("tpep_dropoff_datetime"),
+        F.lit(2.0).alias("trip_distance"), zone.alias("pu_location_id"), zone.alias("do_location_id"),
+    )
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}  # as if the tables were large
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        with pytest.raises(Seen) as seen:
+            durations.duration_errors(trips)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert seen.value.args[0] == 1000
